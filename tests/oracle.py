@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 RAW_TABLES = ["hospitals", "patients", "diagnoses", "claims", "claim_updates"]
 
@@ -26,20 +28,16 @@ def _norm_value(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v) for v in rec))
-    return out
+def _rows(table: pa.Table) -> list[tuple]:
+    cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    return [tuple(_norm_value(v) for v in rec) for rec in zip(*cols)] if cols else []
 
 
 def _key(row):
@@ -62,11 +60,11 @@ def same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
 
 
 def spark_rows(df) -> list[tuple]:
-    return _rows(df.toPandas())
+    return _rows(df.toArrow())
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
-    return _rows(duck(folder).execute(sql).df())
+    return _rows(duck(folder).execute(sql).to_arrow_table())
 
 
 def check(df, folder: str, sql: str, ordered: bool = False, tol: float = 0.0):
