@@ -122,19 +122,24 @@ class Star:
                 "fact_claims": self.fact_claims}
 
 
-def build_star(raw: RawTables, number_claims: bool = True, claims: DataFrame | None = None) -> Star:
+def build_star(raw: RawTables, number_claims: bool = True, claims: DataFrame | None = None,
+               stable: bool = False) -> Star:
     """Build the star from raw feeds.
 
     ``number_claims=False`` leaves claim_key out of the fact, for analyses that
     only count fact rows and so need not pay for the global numbering.
     ``claims`` overrides the current-claim set (default: latest version of
-    every claim in ``raw.claims``).
+    every claim in ``raw.claims``).  ``stable=True`` checkpoints the resolved
+    claims, so the fact, dim_date and the quarantine are derived from one
+    stored result instead of recomputing it for each table.
     """
     dim_h = build_dim_hospitals(raw.hospitals)
     dim_p = build_dim_patients(raw.patients)
     dim_d = build_dim_diagnoses(raw.diagnoses)
     current = claims if claims is not None else current_claims(raw.claims)
     resolved = resolve_claims(current, dim_h, dim_p, dim_d)
+    if stable:
+        resolved = resolved.checkpoint(eager=True)
     rows = fact_rows(resolved)
     fact = number_fact(rows) if number_claims else rows
     loadable = resolved.where(F.col("reason").isNull())
