@@ -48,3 +48,11 @@ def calendar_columns(col) -> list[Column]:
         F.date_format(d, "EEEE").alias("day_name"),
         F.weekday(d).isin(5, 6).alias("is_weekend"),
     ]
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(col) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / _MICROS_PER_DAY).cast("int"))

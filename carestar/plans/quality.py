@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions.bands import benchmark_band, canonical_payer
+from carestar.functions.calendar import utc_date
 from carestar.operators.quality import column_profile, duplicate_keys, null_counts
 from carestar.operators.versions import current_claims
 from carestar.plans import star as star_model
@@ -125,7 +126,7 @@ def raw_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lag_days() -> F.Column:
-    return F.datediff(F.to_date("received_at"), F.col("discharge_date"))
+    return F.datediff(utc_date("received_at"), F.col("discharge_date"))
 
 
 def histogram_percentile(hist: DataFrame, group: list[str], value: str, count: str,
@@ -148,7 +149,7 @@ def claim_arrival_lag(claims: DataFrame) -> DataFrame:
     (month, lag, count) histogram built with a map-side partial aggregate.
     """
     rows = claims.where(F.col("discharge_date").isNotNull()).select(
-        F.trunc(F.to_date("received_at"), "month").alias("received_month"), _lag_days().alias("lag"))
+        F.trunc(utc_date("received_at"), "month").alias("received_month"), _lag_days().alias("lag"))
     hist = rows.groupBy("received_month", "lag").agg(F.count(F.lit(1)).alias("n"))
     base = hist.groupBy("received_month").agg(F.sum("n").alias("rows"), F.max("lag").alias("max_lag"))
     med = histogram_percentile(hist, ["received_month"], "lag", "n", 0.5, "median_lag")

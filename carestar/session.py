@@ -63,10 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared root for one job run."""
+def fresh_folder(spark: SparkSession, label: str, create: bool = False) -> str:
+    """A new, unused path under the shared root for one job run.  With
+    ``create`` a local folder is made (for readers that need it to exist)."""
     root = checkpoint_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if create:
+        if path.startswith("file:"):
+            path = path[len("file:"):]
+        os.makedirs(path, exist_ok=True)
     return path
