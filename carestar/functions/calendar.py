@@ -55,4 +55,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def utc_date(col) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / _MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(_c(col))
+    day = F.lit(_MICROS_PER_DAY)
+    whole_days = F.call_function("div", micros - F.pmod(micros, day), day)
+    return F.date_from_unix_date(whole_days.cast("int"))

@@ -34,7 +34,7 @@ def _t(namespace: str, name: str) -> str:
 
 
 def _table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(f"`{namespace}`.`{name}`")
 
 
 def ensure_star_tables(spark: SparkSession, namespace: str) -> None:

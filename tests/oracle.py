@@ -64,9 +64,22 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
-    return _rows(duck(folder).execute(sql).to_arrow_table())
+    return _rows(duck(folder).sql(sql).to_arrow_table())
 
 
 def check(df, folder: str, sql: str, ordered: bool = False, tol: float = 0.0):
     """Spark result equals the SQL result (as a multiset unless ``ordered``)."""
     same_rows(spark_rows(df), duck_rows(folder, sql), ordered=ordered, tol=tol)
+
+
+def same_rows_abs(actual: list[tuple], expected: list[tuple], tol: float):
+    """Multiset equality with an absolute tolerance on floating columns."""
+    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
+    actual = sorted(actual, key=_key)
+    expected = sorted(expected, key=_key)
+    for a, e in zip(actual, expected):
+        for x, y in zip(a, e):
+            if isinstance(x, float) and isinstance(y, float):
+                assert abs(x - y) <= tol + 1e-9, f"{x} != {y}\n{a}\n{e}"
+            else:
+                assert x == y, f"{x!r} != {y!r}\n{a}\n{e}"
