@@ -29,24 +29,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def required_column_nulls(star: Star) -> DataFrame:
     """One row per required star column that holds a null; empty means the load
-    may proceed."""
-    parts = [null_counts(df, name, schemas.required_columns(schemas.STAR[name]))
+    may proceed.  Columns a table does not carry yet are generated keys, which
+    the numbering always fills."""
+    parts = [null_counts(df, name, [c for c in schemas.required_columns(schemas.STAR[name]) if c in df.columns])
              for name, df in star.tables().items()]
     return _union(parts).where(F.col("null_rows") > 0)
 
 
 def unchecked_star(raw: RawTables) -> Star:
-    """The star built from every claims row without cleaning: repeats and old
-    versions kept, unmatched or null references and dates left as null keys."""
-    dim_h = star_model.build_dim_hospitals(raw.hospitals)
-    dim_p = star_model.build_dim_patients(raw.patients)
-    dim_d = star_model.build_dim_diagnoses(raw.diagnoses)
-    resolved = star_model.resolve_claims(raw.claims, dim_h, dim_p, dim_d)
-    rows = resolved.withColumn("reason", F.lit(None).cast("string"))
-    fact = star_model.number_fact(star_model.fact_rows(rows))
-    loadable = resolved.where(F.col("reason").isNull())
-    return Star(dim_h, dim_p, dim_d, star_model.build_dim_date(loadable), fact,
-                star_model.quarantine_rows(resolved), loadable)
+    """The star as it would be loaded from every claims row without cleaning:
+    all roster, registry and list rows, and a fact with repeats and old
+    versions kept and null keys where a reference is null or unmatched.
+    Generated surrogate keys are left out (they are never null)."""
+    drop_keys = {"dim_hospitals": "hospital_key", "dim_patients": "patient_key", "dim_diagnoses": "diagnosis_key"}
+    analysis = star_model.build_analysis_star(raw)
+    resolved = star_model.resolve_claims(raw.claims, analysis.dim_hospitals, analysis.dim_patients,
+                                         analysis.dim_diagnoses)
+    rows = star_model.fact_rows(resolved.withColumn("reason", F.lit(None).cast("string")))
+    dims = {
+        "dim_hospitals": raw.hospitals,
+        "dim_patients": raw.patients,
+        "dim_diagnoses": raw.diagnoses,
+    }
+    cols = {name: [c for c in schemas.STAR[name].names if c != drop_keys[name] and c in dims[name].columns]
+            for name in dims}
+    return Star(dims["dim_hospitals"].select(*cols["dim_hospitals"]),
+                dims["dim_patients"].select(*cols["dim_patients"]),
+                dims["dim_diagnoses"].select(*cols["dim_diagnoses"]),
+                analysis.dim_date, rows, analysis.quarantine, analysis.loadable)
 
 
 def required_columns_job(spark: SparkSession, folder: str) -> DataFrame:

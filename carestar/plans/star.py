@@ -24,7 +24,7 @@ from carestar import schemas
 from carestar.functions.bands import age_group
 from carestar.functions.calendar import calendar_columns, date_key
 from carestar.operators.keys import lookup_key, number_rows
-from carestar.operators.versions import current_claims
+from carestar.operators.versions import current_claims, latest_per_key
 from carestar.sources.raw import RawTables
 
 # Quarantine reasons in the order the rules are checked.
@@ -122,6 +122,31 @@ class Star:
                 "fact_claims": self.fact_claims}
 
 
+def latest_dimension_rows(df: DataFrame, natural: str, key: str, columns: list[str]) -> DataFrame:
+    """One row per natural key, its latest version, keyed by the natural key.
+
+    A fact row's surrogate key always resolves to the latest version of its
+    natural key, so analyses that only join the fact to its dimensions get
+    the same rows from this lighter form without numbering the dimension.
+    """
+    latest = latest_per_key(df, natural, [F.col("last_updated").desc()]) if "last_updated" in df.columns else df
+    return latest.withColumn(key, F.col(natural)).select(*columns)
+
+
+def build_analysis_star(raw: RawTables) -> Star:
+    """The star for analyses: the same fact rows and dimension attributes as
+    the stored star, with natural keys in place of surrogate keys and without
+    claim_key.  Dimensions hold each natural key's latest row."""
+    dim_h = latest_dimension_rows(raw.hospitals, "provider_id", "hospital_key", _cols(schemas.DIM_HOSPITALS))
+    dim_p = latest_dimension_rows(raw.patients.withColumn("age_group", age_group("age")), "patient_id",
+                                  "patient_key", _cols(schemas.DIM_PATIENTS))
+    dim_d = latest_dimension_rows(raw.diagnoses, "diagnosis_code", "diagnosis_key", _cols(schemas.DIM_DIAGNOSES))
+    resolved = resolve_claims(current_claims(raw.claims), dim_h, dim_p, dim_d)
+    loadable = resolved.where(F.col("reason").isNull())
+    return Star(dim_h, dim_p, dim_d, build_dim_date(loadable), fact_rows(resolved),
+                quarantine_rows(resolved), loadable)
+
+
 def build_star(raw: RawTables, number_claims: bool = True, claims: DataFrame | None = None,
                stable: bool = False) -> Star:
     """Build the star from raw feeds.
@@ -148,8 +173,10 @@ def build_star(raw: RawTables, number_claims: bool = True, claims: DataFrame | N
 
 
 def load_star(spark, folder: str, number_claims: bool = False) -> Star:
-    """Star built from the raw feeds stored in ``folder``."""
-    return build_star(RawTables.load(spark, folder), number_claims=number_claims)
+    """Star built from the raw feeds stored in ``folder``: the stored form with
+    gap-free keys when ``number_claims``, else the lighter analysis form."""
+    raw = RawTables.load(spark, folder)
+    return build_star(raw, number_claims=True) if number_claims else build_analysis_star(raw)
 
 
 # DuckDB SQL of the same star over views named like the raw feeds; query SQL
