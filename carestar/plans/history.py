@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar import schemas
-from carestar.operators.versions import asof_attach, current_claims, merge_claim_events, version_history
+from carestar.operators.versions import (asof_attach, current_claims, latest_per_key, merge_claim_events,
+                                         version_history)
+from carestar.session import fresh_folder
+from carestar.sources import catalog
 from carestar.sources.raw import read_raw
 
 HISTORY_ATTRIBUTES = ["hospital_name", "state", "hospital_type", "bed_count", "phone"]
@@ -36,9 +40,77 @@ def claims_hospital_asof_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_raw(spark, folder, "hospitals"))
 
 
+# The stored current-claims table: the claim columns plus the winning event's
+# source (0 claim row, 1 adjustment), update_id and action.  A voided claim
+# stays as a tombstone so an older event can never bring it back.
+CURRENT_CLAIMS = T.StructType(schemas.CLAIMS.fields + [
+    T.StructField("_source", T.IntegerType()), T.StructField("_update_id", T.LongType()),
+    T.StructField("_action", T.StringType())])
+
+
+def _winner_order() -> list:
+    return [F.col("received_at").desc(), F.col("_source").desc(), F.col("_update_id").desc_nulls_last()]
+
+
+def _as_events(claims: DataFrame | None, updates: DataFrame | None) -> DataFrame:
+    parts = []
+    if claims is not None:
+        parts.append(claims.select(*schemas.CLAIM_FIELDS, F.lit(0).alias("_source"),
+                                   F.lit(None).cast("long").alias("_update_id"), F.lit("upsert").alias("_action")))
+    if updates is not None:
+        parts.append(updates.select(*schemas.CLAIM_FIELDS, F.lit(1).alias("_source"),
+                                    F.col("update_id").alias("_update_id"), F.col("action").alias("_action")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def merge_into_current(spark: SparkSession, table: str, claims: DataFrame | None = None,
+                       updates: DataFrame | None = None) -> int:
+    """Upsert claim rows and adjustments into the stored current-claims table.
+
+    Only claims named by the new events are recomputed: their stored row and
+    the new events compete, the latest received event winning (adjustments
+    over claim rows on equal times, then the larger update_id).  The result
+    is staged before the table is replaced; returns the number of live claims.
+    Applying the same events again leaves the table unchanged.
+    """
+    events = _as_events(claims, updates)
+    stored = spark.table(table)
+    touched = events.select("claim_id").distinct()
+    contenders = stored.join(touched, "claim_id", "left_semi").unionByName(events)
+    winners = latest_per_key(contenders, "claim_id", _winner_order())
+    merged = stored.join(touched, "claim_id", "left_anti").unionByName(winners).checkpoint(eager=True)
+    catalog.overwrite_table(merged, table, CURRENT_CLAIMS, check=False)
+    return spark.table(table).where(F.col("_action") != "void").count()
+
+
+def live_claims(spark: SparkSession, table: str) -> DataFrame:
+    """The current claims held in the stored table, voided claims left out."""
+    return spark.table(table).where(F.col("_action") != "void").select(*schemas.CLAIM_FIELDS)
+
+
 def claim_updates_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_claim_events(read_raw(spark, folder, "claims"), read_raw(spark, folder, "claim_updates"),
-                              schemas.CLAIM_FIELDS)
+    """Load the claim feed into a stored current-claims table, then apply the
+    adjustment feed twice (the second pass must change nothing)."""
+    namespace = "carestar_current"
+    catalog.create_namespace(spark, namespace, fresh_folder(spark, "ns-current"))
+    table = f"`{namespace}`.`current_claims`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.createDataFrame([], CURRENT_CLAIMS).write.saveAsTable(table)
+    merge_into_current(spark, table, claims=read_raw(spark, folder, "claims"))
+    updates = read_raw(spark, folder, "claim_updates")
+    first = merge_into_current(spark, table, updates=updates)
+    second = merge_into_current(spark, table, updates=updates)
+    if first != second:
+        raise RuntimeError("reapplying the same adjustments changed the table")
+    return live_claims(spark, table)
+
+
+def merged_claims(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """The same merge computed in one pass, without a stored table."""
+    return merge_claim_events(claims, updates, schemas.CLAIM_FIELDS)
 
 
 HOSPITAL_HISTORY_SCD2_SQL = """

@@ -91,13 +91,14 @@ def duplicate_natural_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_date_anomalies(current: DataFrame) -> DataFrame:
-    """Current claims whose dates run backwards or disagree with the stay length."""
+    """Current claims whose dates run backwards or disagree with the stay length.
+    Claims missing a date or the length are not judged."""
     days = F.datediff("discharge_date", "admit_date")
     issue = (F.when(days < 0, "discharge_before_admit")
-              .when(F.col("length_of_stay").isNotNull() & (days != F.col("length_of_stay")),
-                    "stay_mismatch"))
-    both = F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()
-    return (current.where(both).select("claim_id", issue.alias("issue"), days.alias("days_between"),
+              .when(days != F.col("length_of_stay"), "stay_mismatch"))
+    complete = (F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()
+                & F.col("length_of_stay").isNotNull())
+    return (current.where(complete).select("claim_id", issue.alias("issue"), days.alias("days_between"),
                                        "length_of_stay")
             .where(F.col("issue").isNotNull()))
 
@@ -212,9 +213,8 @@ SELECT claim_id,
        CASE WHEN discharge_date < admit_date THEN 'discharge_before_admit' ELSE 'stay_mismatch' END AS issue,
        CAST(discharge_date - admit_date AS INTEGER) AS days_between, length_of_stay
 FROM cur
-WHERE admit_date IS NOT NULL AND discharge_date IS NOT NULL
-  AND (discharge_date < admit_date
-       OR (length_of_stay IS NOT NULL AND discharge_date - admit_date <> length_of_stay))
+WHERE admit_date IS NOT NULL AND discharge_date IS NOT NULL AND length_of_stay IS NOT NULL
+  AND (discharge_date < admit_date OR discharge_date - admit_date <> length_of_stay)
 """
 
 PAYER_TEXT_VARIANTS_SQL = """
