@@ -53,17 +53,21 @@ def number_rows(df: DataFrame, order: list, key: str, partitions: int | None = N
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, natural: str, surrogate: str,
-               df_natural: str | None = None) -> DataFrame:
+               df_natural: str | None = None, unique: bool = False) -> DataFrame:
     """Add ``surrogate`` to ``df`` by its natural key.
 
     A natural key that appears on several dimension rows resolves to the largest
     surrogate key (its latest version), so the lookup never adds rows; a null or
     unmatched natural key gives null.  The dimension side is reduced to one row
     per natural key before the join, and Spark chooses broadcast or sort-merge
-    from its measured size.
+    from its measured size.  ``unique`` says the dimension already holds one
+    row per natural key, so the reduction is skipped.
     """
     left_key = df_natural or natural
-    latest = dim.groupBy(natural).agg(F.max(surrogate).alias(surrogate))
+    if unique:
+        latest = dim.select(natural, surrogate)
+    else:
+        latest = dim.groupBy(natural).agg(F.max(surrogate).alias(surrogate))
     if left_key != natural:
         latest = latest.withColumnRenamed(natural, left_key)
     return df.join(latest, left_key, "left")

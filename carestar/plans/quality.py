@@ -44,7 +44,7 @@ def unchecked_star(raw: RawTables) -> Star:
     drop_keys = {"dim_hospitals": "hospital_key", "dim_patients": "patient_key", "dim_diagnoses": "diagnosis_key"}
     analysis = star_model.build_analysis_star(raw)
     resolved = star_model.resolve_claims(raw.claims, analysis.dim_hospitals, analysis.dim_patients,
-                                         analysis.dim_diagnoses)
+                                         analysis.dim_diagnoses, unique_dims=True)
     rows = star_model.fact_rows(resolved.withColumn("reason", F.lit(None).cast("string")))
     dims = {
         "dim_hospitals": raw.hospitals,

@@ -56,14 +56,16 @@ def build_dim_diagnoses(diagnoses: DataFrame) -> DataFrame:
 
 
 def resolve_claims(claims: DataFrame, dim_h: DataFrame, dim_p: DataFrame,
-                   dim_d: DataFrame) -> DataFrame:
+                   dim_d: DataFrame, unique_dims: bool = False) -> DataFrame:
     """Claims with the three dimension keys looked up and the first broken load
-    rule in ``reason`` (null for a loadable claim)."""
-    keyed = lookup_key(claims, dim_h, "provider_id", "hospital_key")
-    keyed = lookup_key(keyed, dim_p, "patient_id", "patient_key")
+    rule in ``reason`` (null for a loadable claim).  ``unique_dims`` says each
+    dimension holds one row per natural key already."""
+    keyed = lookup_key(claims, dim_h, "provider_id", "hospital_key", unique=unique_dims)
+    keyed = lookup_key(keyed, dim_p, "patient_id", "patient_key", unique=unique_dims)
     # The diagnosis list has a fixed size, so its side is always broadcast.
-    keyed = keyed.join(F.broadcast(dim_d.groupBy("diagnosis_code").agg(
-        F.max("diagnosis_key").alias("diagnosis_key"))), "diagnosis_code", "left")
+    codes = (dim_d.select("diagnosis_code", "diagnosis_key") if unique_dims else
+             dim_d.groupBy("diagnosis_code").agg(F.max("diagnosis_key").alias("diagnosis_key")))
+    keyed = keyed.join(F.broadcast(codes), "diagnosis_code", "left")
     reason = (F.when(F.col("provider_id").isNull(), "missing_provider")
                .when(F.col("hospital_key").isNull(), "unknown_provider")
                .when(F.col("patient_id").isNull(), "missing_patient")
@@ -141,7 +143,7 @@ def build_analysis_star(raw: RawTables) -> Star:
     dim_p = latest_dimension_rows(raw.patients.withColumn("age_group", age_group("age")), "patient_id",
                                   "patient_key", _cols(schemas.DIM_PATIENTS))
     dim_d = latest_dimension_rows(raw.diagnoses, "diagnosis_code", "diagnosis_key", _cols(schemas.DIM_DIAGNOSES))
-    resolved = resolve_claims(current_claims(raw.claims), dim_h, dim_p, dim_d)
+    resolved = resolve_claims(current_claims(raw.claims), dim_h, dim_p, dim_d, unique_dims=True)
     loadable = resolved.where(F.col("reason").isNull())
     return Star(dim_h, dim_p, dim_d, build_dim_date(loadable), fact_rows(resolved),
                 quarantine_rows(resolved), loadable)
