@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import money
-from carestar.functions.bands import PAYERS
+from carestar.functions.bands import PAYERS, canonical_payer
 from carestar.functions.calendar import date_from_key
 from carestar.operators.ranks import exact_percentiles
 from carestar.plans.star import (STAR_SQL, Star, load_star, mean_rounded_sql, pct_rounded_sql,
@@ -530,3 +530,85 @@ QUARTERLY_PAYMENTS_BY_STATE_SQL = STAR_SQL + f"""
 SELECT h.state, dt.year, dt.quarter, count(*) AS claims, {total_money_sql('f.avg_payment')} AS total_payments
 FROM {_FH} JOIN dim_date dt ON f.admit_date_key = dt.date_key GROUP BY 1, 2, 3
 """
+
+
+# ---- case-mix and stay comparisons ------------------------------------------
+
+def provider_cost_index(star: Star) -> DataFrame:
+    """Observed against expected payments per provider.
+
+    Each claim's expected payment is the all-provider mean payment of its
+    (diagnosis, canonical payer) cell; a provider's index is its observed
+    total over its expected total, so 1.0 means it is paid like the average
+    provider for the same case and payer mix.  Cells are few (diagnoses x
+    payers), so their means are broadcast.
+    """
+    f = _fact_with(star, hospital=("provider_id",), diagnosis=("diagnosis_code",)).where(
+        F.col("avg_payment").isNotNull())
+    f = f.withColumn("payer", F.coalesce(canonical_payer("payer_type"), F.lit("Unknown")))
+    cells = f.groupBy("diagnosis_code", "payer").agg(F.count(F.lit(1)).alias("cell_n"),
+                                                     money.sum_cents("avg_payment").alias("cell_cents"))
+    per = f.groupBy("provider_id", "diagnosis_code", "payer").agg(
+        F.count(F.lit(1)).alias("n"), money.sum_cents("avg_payment").alias("cents"))
+    expected = F.col("n") * F.col("cell_cents").cast("double") / F.col("cell_n") / 100
+    joined = per.join(F.broadcast(cells), ["diagnosis_code", "payer"])
+    agg = joined.groupBy("provider_id").agg(
+        F.sum("n").alias("claims"), (F.sum("cents").cast("double") / 100).alias("observed_payments"),
+        F.sum(expected).alias("_expected"))
+    return agg.select(
+        "provider_id", F.col("claims").cast("long"), "observed_payments",
+        F.round("_expected", 2).alias("expected_payments"),
+        F.round(F.when(F.col("_expected") > 0, F.col("observed_payments") / F.col("_expected")), 4)
+        .alias("cost_index"))
+
+
+def provider_cost_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return provider_cost_index(load_star(spark, folder))
+
+
+def stay_vs_typical_by_diagnosis(star: Star, long_factor: float = 2.0) -> DataFrame:
+    """Per diagnosis: claims with a stay, their mean stay (one decimal), the
+    list's typical stay, the ratio of the exact mean to it (three decimals) and
+    claims staying more than ``long_factor`` times the typical length."""
+    f = _fact_with(star, diagnosis=("diagnosis_code", "avg_los_days")).where(F.col("length_of_stay").isNotNull())
+    agg = f.groupBy("diagnosis_code", "avg_los_days").agg(
+        F.count(F.lit(1)).alias("claims"), money.mean_rounded("length_of_stay", 1).alias("mean_stay"),
+        money.exact_mean("length_of_stay").alias("_mean"),
+        F.count_if(F.col("length_of_stay") > F.col("avg_los_days") * long_factor).alias("long_stays"))
+    return agg.select("diagnosis_code", "claims", "mean_stay", F.col("avg_los_days").alias("typical_stay"),
+                      F.round(F.col("_mean") / F.col("avg_los_days"), 3).alias("stay_ratio"), "long_stays")
+
+
+def stay_vs_typical_by_diagnosis_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stay_vs_typical_by_diagnosis(load_star(spark, folder))
+
+
+PROVIDER_COST_INDEX_SQL = STAR_SQL + f"""
+, r AS (
+  SELECT h.provider_id, d.diagnosis_code, {_CENTS} AS c,
+         CASE lower(regexp_replace(trim(f.payer_type, ' '), ' +', ' ', 'g'))
+           WHEN 'medicare' THEN 'Medicare' WHEN 'medicaid' THEN 'Medicaid'
+           WHEN 'private insurance' THEN 'Private Insurance' WHEN 'self-pay' THEN 'Self-Pay'
+           WHEN 'self pay' THEN 'Self-Pay' ELSE 'Unknown' END AS payer
+  FROM {_FH} JOIN dim_diagnoses d ON f.diagnosis_key = d.diagnosis_key WHERE f.avg_payment IS NOT NULL
+),
+cells AS (SELECT diagnosis_code, payer, count(*) AS cell_n, sum(c) AS cell_cents FROM r GROUP BY 1, 2),
+per AS (SELECT provider_id, diagnosis_code, payer, count(*) AS n, sum(c) AS cents FROM r GROUP BY 1, 2, 3),
+agg AS (
+  SELECT per.provider_id, sum(per.n) AS claims, CAST(sum(per.cents) AS DOUBLE) / 100 AS observed_payments,
+         sum(per.n * CAST(cells.cell_cents AS DOUBLE) / cells.cell_n / 100) AS e
+  FROM per JOIN cells ON per.diagnosis_code = cells.diagnosis_code AND per.payer = cells.payer
+  GROUP BY per.provider_id
+)
+SELECT provider_id, CAST(claims AS BIGINT) AS claims, observed_payments, round(e, 2) AS expected_payments,
+       round(CASE WHEN e > 0 THEN observed_payments / e END, 4) AS cost_index
+FROM agg
+"""
+
+STAY_VS_TYPICAL_BY_DIAGNOSIS_SQL = STAR_SQL + f"""
+SELECT d.diagnosis_code, count(*) AS claims, {mean_rounded_sql('f.length_of_stay', 1)} AS mean_stay,
+       d.avg_los_days AS typical_stay,
+       round((CAST(sum(f.length_of_stay) AS DOUBLE) / count(f.length_of_stay)) / d.avg_los_days, 3) AS stay_ratio,
+       count_if(f.length_of_stay > d.avg_los_days * 2.0) AS long_stays
+FROM {_FD} WHERE f.length_of_stay IS NOT NULL GROUP BY d.diagnosis_code, d.avg_los_days
+"""
