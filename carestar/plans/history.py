@@ -72,8 +72,9 @@ def merge_into_current(spark: SparkSession, table: str, claims: DataFrame | None
 
     Only claims named by the new events are recomputed: their stored row and
     the new events compete, the latest received event winning (adjustments
-    over claim rows on equal times, then the larger update_id).  The result
-    is staged before the table is replaced; returns the number of live claims.
+    over claim rows on equal times, then the larger update_id).  The new rows
+    go to a new folder before the table is switched to it; returns the number
+    of live claims.
     Applying the same events again leaves the table unchanged.
     """
     events = _as_events(claims, updates)
@@ -81,7 +82,7 @@ def merge_into_current(spark: SparkSession, table: str, claims: DataFrame | None
     touched = events.select("claim_id").distinct()
     contenders = stored.join(touched, "claim_id", "left_semi").unionByName(events)
     winners = latest_per_key(contenders, "claim_id", _winner_order())
-    merged = stored.join(touched, "claim_id", "left_anti").unionByName(winners).checkpoint(eager=True)
+    merged = stored.join(touched, "claim_id", "left_anti").unionByName(winners)
     catalog.overwrite_table(merged, table, CURRENT_CLAIMS, check=False)
     return spark.table(table).where(F.col("_action") != "void").count()
 

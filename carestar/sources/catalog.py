@@ -2,19 +2,20 @@
 
 Parquet tables store a NOT NULL flag only as metadata and accept nulls
 anyway, so the required flags are recorded in a table property and
-enforced by a null check before every write.  An overwrite first stages the
-cast rows in a new folder (a bad value fails there, leaving the table as it
-was), then replaces the table from the staged files.
+enforced by a null check before every write.  An overwrite writes the cast
+rows once into a new folder (a bad value fails there, leaving the table as
+it was) and then points the table at that folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar import schemas
-from carestar.session import fresh_folder
 
 REQUIRED_PROPERTY = "carestar.required"
 DROP_ORDER = ["fact_claims", "dim_date", "dim_diagnoses", "dim_patients", "dim_hospitals"]
@@ -75,20 +76,35 @@ def check_required(df: DataFrame, schema: T.StructType, table: str) -> None:
         raise RequiredColumnsError(f"{table}: nulls in required columns {bad}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table currently reads from."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"].rstrip("/")
+    raise ValueError(f"{table} has no location")
+
+
 def overwrite_table(df: DataFrame, table: str, schema: T.StructType, check: bool = True) -> int:
     """Replace the rows of ``table`` with ``df`` cast to ``schema``; returns the
     number of rows loaded.
 
-    The rows are staged first, so a value that breaks the declared types (or
-    a null in a required column) fails before the table is touched.
+    The rows are written once, into a new folder beside the table's current
+    one, and checked there (a value that breaks the declared types fails the
+    write; with ``check``, nulls in required columns are refused).  Only then
+    is the table switched to the new folder, a metadata change, so a failed
+    load leaves the previous contents in place.  Earlier folders are left as
+    they are.
     """
     spark = df.sparkSession
     conformed = conform(df, schema)
-    stage = fresh_folder(spark, "stage")
-    seen = Observation("rows_loaded")
-    conformed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(schemas.as_nullable(schema)).parquet(stage)
+    current = table_location(spark, table)
+    parent, name = current.rsplit("/", 1)
+    base = name.split("__v", 1)[0]
+    target = f"{parent}/{base}__v{uuid.uuid4().hex[:12]}"
+    seen = Observation(f"rows_loaded_{uuid.uuid4().hex[:8]}")
+    conformed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
     if check:
-        check_required(staged, schema, table)
-    staged.write.insertInto(table, overwrite=True)
+        check_required(spark.read.schema(schemas.as_nullable(schema)).parquet(target), schema, table)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    spark.sql(f"REFRESH TABLE {table}")
     return int(seen.get["rows"])
