@@ -3,8 +3,8 @@ pack, the partitioned fact, the incremental fact load and user SQL.
 
 Tables live in Spark's catalog under a namespace (database).  Every write
 goes through ``carestar.sources.catalog.overwrite_table``: rows are cast to
-the declared schema and staged before the table is replaced, and required
-columns are checked for nulls before anything is written.
+the declared schema and written to a new folder before the table is switched
+to it, and required columns are checked for nulls before anything is written.
 """
 
 from __future__ import annotations
@@ -236,7 +236,7 @@ def incremental_load(spark: SparkSession, raw: RawTables, namespace: str) -> Dat
     new_quarantine = (stored.quarantine.join(touched, "claim_id", "left_anti")
                       .unionByName(star_model.quarantine_rows(resolved)))
     high = new_rows.agg(F.max("received_at").alias("m")).first()["m"]
-    # Stage the new versions before replacing tables they are read from.
+    # Materialise the new versions once: they feed both the null check and the writes.
     staged = {name: df.checkpoint(eager=True) for name, df in
               {"fact_claims": new_fact, "dim_date": new_dates, QUARANTINE_TABLE: new_quarantine}.items()}
     next_star = Star(stored.dim_hospitals, stored.dim_patients, stored.dim_diagnoses, staged["dim_date"],
