@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import money
-from carestar.plans.star import (STAR_SQL, Star, load_star, mean_money_sql, mean_rounded_sql,
-                                 pct_rounded_sql, total_money_sql)
+from carestar.plans.star import (STAR_SQL, Star, build_analysis_star, load_star, mean_money_sql,
+                                 mean_rounded_sql, pct_rounded_sql, total_money_sql)
+from carestar.sources.raw import RawTables
 
 TABLE_ORDER = ["fact_claims", "dim_hospitals", "dim_patients", "dim_diagnoses", "dim_date"]
 
@@ -173,7 +174,13 @@ REPORTS = {
 # ---- jobs over a folder of raw feeds ----------------------------------------
 
 def star_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return star_row_counts(load_star(spark, folder, number_claims=True))
+    """Row counts do not depend on surrogate keys: the dimensions keep every
+    raw row, and the fact and date dimension have the rows of the analysis form."""
+    raw = RawTables.load(spark, folder)
+    analysis = build_analysis_star(raw)
+    counted = Star(raw.hospitals, raw.patients, raw.diagnoses, analysis.dim_date, analysis.fact_claims,
+                   analysis.quarantine, analysis.loadable)
+    return star_row_counts(counted)
 
 
 def payments_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
