@@ -1,6 +1,6 @@
 """Declared schemas of the raw feeds and of the five star tables.
 
-The star schemas are the storage contract: column names, order, types and
+The star schemas are the storage definition: column names, order, types and
 which columns are required (non-null).  Loaders cast and order to them and the
 pre-load check counts nulls in the required columns.
 """
@@ -102,7 +102,7 @@ QUARANTINE = _struct([("claim_id", S, True), ("reason", S, True), ("received_at"
 
 
 def required_columns(schema: T.StructType) -> list[str]:
-    """Columns the star contract marks required (declared non-nullable)."""
+    """Columns the star definition marks required (declared non-nullable)."""
     return [f.name for f in schema.fields if not f.nullable]
 
 
