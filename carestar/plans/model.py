@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar import schemas
 from carestar.functions.bands import age_group, benchmark_band
 from carestar.functions.calendar import date_key
 from carestar.operators.keys import lookup_key, number_rows
 from carestar.operators.versions import current_claims
 from carestar.plans import star as star_model
 from carestar.plans.star import STAR_SQL, load_star
+from carestar.session import fresh_folder
+from carestar.sources import catalog
 from carestar.sources.raw import read_raw
 
 
@@ -39,9 +42,27 @@ def fact_claims_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_star(spark, folder, number_claims=True).fact_claims
 
 
+def split_current_claims(spark: SparkSession, star, namespace: str) -> DataFrame:
+    """Write the loadable current claims and the rejected ones (with their
+    reason) to two tables in ``namespace``; returns the stored rejections."""
+    catalog.create_namespace(spark, namespace)
+    for name, schema in (("claims_loadable", schemas.CLAIMS), ("claims_quarantine", schemas.QUARANTINE)):
+        table = f"`{namespace}`.`{name}`"
+        if not spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
+            spark.createDataFrame([], schema).write.saveAsTable(table)
+    catalog.overwrite_table(star.loadable.select(*schemas.CLAIM_FIELDS), f"`{namespace}`.`claims_loadable`",
+                            schemas.CLAIMS, check=False)
+    catalog.overwrite_table(star.quarantine, f"`{namespace}`.`claims_quarantine`", schemas.QUARANTINE,
+                            check=False)
+    return spark.table(f"`{namespace}`.`claims_quarantine`")
+
+
 def claims_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Current claims that cannot be loaded, with the first rule each breaks."""
-    return load_star(spark, folder).quarantine
+    """Current claims that cannot be loaded, with the first rule each breaks,
+    as stored next to the loadable claims."""
+    namespace = "carestar_split"
+    catalog.create_namespace(spark, namespace, fresh_folder(spark, "ns-split"))
+    return split_current_claims(spark, load_star(spark, folder), namespace)
 
 
 def claims_latest_version_job(spark: SparkSession, folder: str) -> DataFrame:
