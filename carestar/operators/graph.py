@@ -7,7 +7,7 @@ to plan and survive lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.session import checkpoint_root
@@ -18,45 +18,51 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     """PageRank over weighted edges (src, dst, weight) on nodes (id).
 
     r'(b) = (1 - d)/N + d * (sum over a->b of r(a) * w(a,b)/out(a) + dangling/N),
-    where dangling is the rank held by nodes without out-edges.  Runs in
-    blocks of ``block`` iterations per checkpoint until the L1 change of an
-    iteration is below ``tol``.  Returns (id, rank); ranks sum to 1.
+    where dangling is the rank held by nodes without out-edges.  Iterates until
+    the L1 change of an iteration is below ``tol``; returns (id, rank), ranks
+    summing to 1.
+
+    Each node's out-edges are stored once as an array.  An iteration reads the
+    previous ranks once: every node emits its own rank (to measure the change)
+    and its contributions along its edges, and the rows are summed per node.
+    One global aggregate per iteration returns the change and the next
+    dangling total (two numbers).  Ranks are cached between iterations and
+    written to a reliable checkpoint every ``block`` iterations, which keeps
+    plans short and bounds recomputation after a lost executor.
     """
     checkpoint_root(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    adjacency = (edges.join(out_w, "src")
+                 .groupBy("src").agg(F.collect_list(F.struct(F.col("dst"), (F.col("weight") / F.col("_out"))
+                                                             .alias("p"))).alias("adj")))
+    graph = (nodes.join(adjacency, F.col("id") == F.col("src"), "left")
+             .select("id", F.col("adj").isNull().alias("dangling"),
+                     F.coalesce("adj", F.array().cast("array<struct<dst:bigint,p:double>>")).alias("adj"))
              .checkpoint(eager=True))
-    flagged = (nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
-               .select("id", F.col("_has_out").isNull().alias("dangling")).checkpoint(eager=True))
-    ranks = flagged.select("id", F.lit(1.0 / n).alias("rank"))
-    everything = Window.partitionBy()
-    done, steps = False, 0
-    while not done and steps < max_iter:
-        for i in range(block):
-            prev = ranks
-            # Each node sends rank * p along its out-edges; a dangling node sends
-            # its whole rank to a null destination, shared by all nodes below.
-            sent = (prev.join(flagged, "id").join(trans, F.col("id") == F.col("src"), "left")
-                    .select(F.when(F.col("dangling"), F.lit(None)).otherwise(F.col("dst")).alias("dst"),
-                            (F.col("rank") * F.coalesce(F.col("p"), F.lit(1.0))).alias("amount")))
-            got = sent.groupBy("dst").agg(F.sum("amount").alias("_c"))
-            # At most one row per node plus the dangling row: a small global sum.
-            got = got.select("dst", "_c", F.sum(F.when(F.col("dst").isNull(), F.col("_c"))).over(everything)
-                             .alias("_dm"))
-            dm = F.max("_dm").over(everything)
-            base = flagged.join(got.where(F.col("dst").isNotNull()), F.col("id") == F.col("dst"), "left")
-            ranks = base.select("id", ((1 - damping) / n + damping * (
-                F.coalesce(F.col("_c"), F.lit(0.0)) + F.coalesce(dm, F.lit(0.0)) / n)).alias("rank"))
-            if i == block - 1:
-                ranks = ranks.join(prev.select("id", F.col("rank").alias("_old")), "id")
-            steps += 1
-        ranks = ranks.checkpoint(eager=True)
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d")).first()["d"]
-        ranks = ranks.drop("_old")
-        done = change is None or change < tol
+    ranks = graph.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling_mass = graph.agg(F.count_if("dangling")).first()[0] * (1.0 / n)
+    for step in range(1, max_iter + 1):
+        emitted = ranks.join(graph, "id").select(F.explode(F.concat(
+            F.array(F.struct(F.col("id").alias("to"), F.col("rank").alias("own"), F.lit(0.0).alias("c"),
+                             F.col("dangling").alias("d"))),
+            F.transform("adj", lambda e: F.struct(e["dst"].alias("to"), F.lit(None).cast("double").alias("own"),
+                                                  (F.col("rank") * e["p"]).alias("c"),
+                                                  F.lit(None).cast("boolean").alias("d"))))).alias("e"))
+        summed = emitted.groupBy(F.col("e.to").alias("id")).agg(
+            F.max("e.own").alias("_old"), F.sum("e.c").alias("_c"), F.max("e.d").alias("dangling"))
+        nxt = summed.select("id", "dangling", "_old",
+                            ((1 - damping) / n + damping * (F.col("_c") + dangling_mass / n)).alias("rank"))
+        nxt = nxt.checkpoint(eager=True) if step % block == 0 else nxt.persist()
+        stats = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
+        ranks.unpersist()
+        ranks = nxt.select("id", "rank")
+        dangling_mass = stats["dm"] or 0.0
+        if stats["change"] is None or stats["change"] < tol:
+            break
     return ranks.select("id", "rank")
 
 
