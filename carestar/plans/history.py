@@ -99,7 +99,7 @@ def claim_updates_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     catalog.create_namespace(spark, namespace, fresh_folder(spark, "ns-current"))
     table = f"`{namespace}`.`current_claims`"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.createDataFrame([], CURRENT_CLAIMS).write.saveAsTable(table)
+    catalog.create_table(spark, table, CURRENT_CLAIMS)
     merge_into_current(spark, table, claims=read_raw(spark, folder, "claims"))
     updates = read_raw(spark, folder, "claim_updates")
     first = merge_into_current(spark, table, updates=updates)

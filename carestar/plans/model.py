@@ -47,9 +47,7 @@ def split_current_claims(spark: SparkSession, star, namespace: str) -> DataFrame
     reason) to two tables in ``namespace``; returns the stored rejections."""
     catalog.create_namespace(spark, namespace)
     for name, schema in (("claims_loadable", schemas.CLAIMS), ("claims_quarantine", schemas.QUARANTINE)):
-        table = f"`{namespace}`.`{name}`"
-        if not spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
-            spark.createDataFrame([], schema).write.saveAsTable(table)
+        catalog.create_table(spark, f"`{namespace}`.`{name}`", schema)
     catalog.overwrite_table(star.loadable.select(*schemas.CLAIM_FIELDS), f"`{namespace}`.`claims_loadable`",
                             schemas.CLAIMS, check=False)
     catalog.overwrite_table(star.quarantine, f"`{namespace}`.`claims_quarantine`", schemas.QUARANTINE,

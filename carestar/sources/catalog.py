@@ -36,6 +36,11 @@ def _ddl_columns(schema: T.StructType) -> str:
                      for f in schema.fields)
 
 
+def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Define an empty Parquet table if it does not exist (no data files are written)."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(schemas.as_nullable(schema))}) USING parquet")
+
+
 def create_star_tables(spark: SparkSession, namespace: str) -> None:
     """Drop the five star tables if present (fact first), then define them empty."""
     for name in DROP_ORDER:
