@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestar.session import checkpoint_root
+from carestar.session import checkpoint_root, range_partitions
 
 _POSITION_BITS = 33
 
@@ -32,7 +32,7 @@ def number_rows(df: DataFrame, order: list, key: str, partitions: int | None = N
     result to be fully determined."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (df.repartitionByRange(n, *order_cols)
                 .sortWithinPartitions(*order_cols)
