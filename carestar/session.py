@@ -73,18 +73,3 @@ def fresh_folder(spark: SparkSession, label: str, create: bool = False) -> str:
             path = path[len("file:"):]
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def range_partitions(df, minimum: int | None = None) -> int:
-    """Number of range partitions for sorting ``df``: enough that each holds
-    about the advisory partition size (from the optimizer's size estimate, no
-    job is run), and never fewer than the session's shuffle partitions."""
-    spark = df.sparkSession
-    floor = minimum or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
-        target = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
-    except Exception:
-        return floor
-    return max(floor, min(-(-size // max(target, 1)), 100_000))
