@@ -66,25 +66,52 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks.select("id", "rank")
 
 
-def min_label_components(edges: DataFrame, left: str, right: str, max_iter: int = 1000) -> DataFrame:
-    """Connected components of the bipartite graph (left -- right), labelled on
-    the left side by the smallest left id in the component.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``links``, two columns of node ids;
+    component is the smallest node reachable.  A link of a node to itself only
+    adds the node; links with a null end are ignored.
 
-    Labels spread left -> right -> left by minimum until nothing changes; every
-    left node starts with its own id, so an isolated node keeps it.
+    Alternates two steps until the links stop changing.  First every node hands
+    its larger neighbours to its smallest neighbour, then every node hands its
+    smaller neighbours and itself to the smallest of them.  Both steps keep
+    components connected, and chains shorten geometrically, so the number of
+    passes grows with the logarithm of the longest chain.  Minima are aggregated
+    before any shuffle and joined back as a plain equi-join, so a node with very
+    many neighbours is not gathered in one task.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.select(left, right).distinct().checkpoint(eager=True)
-    labels = links.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        spread = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_new"))
-        nxt = (labels.join(spread, left, "left")
-               .select(left, F.least("label", F.coalesce("_new", "label")).alias("label"),
-                       (F.col("_new") < F.col("label")).alias("_changed"))
-               .checkpoint(eager=True))
-        changed = nxt.where(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    a, b = F.col(left), F.col(right)
+    pairs = links.where(a.isNotNull() & b.isNotNull()).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint(eager=True)
+    stars = pairs.where("u > v")
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        handed = (both.where("v > u").join(lowest, "u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint(eager=True))
+        lowest = handed.groupBy("u").agg(F.min("v").alias("m"))
+        stars = (handed.join(lowest, "u")
+                 .select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+                                           F.struct("u", F.col("m").alias("v")))).alias("e"))
+                 .select("e.u", "e.v").where("u > v").distinct().checkpoint(eager=True))
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return (ends.join(stars.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def min_label_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of the bipartite graph (left -- right), labelled on
+    the left side by the smallest left id in the component.  An isolated left
+    node keeps its own id.
+
+    Left nodes that share a right node are linked through the smallest of them.
+    """
+    links = edges.select(left, right).distinct()
+    hubs = links.groupBy(right).agg(F.min(left).alias("_hub"))
+    found = connected_components(links.join(hubs, right).select(left, "_hub"), left, "_hub")
+    return found.select(F.col("node").alias(left), F.col("component").alias("label"))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,3 +73,12 @@ def fresh_folder(spark: SparkSession, label: str, create: bool = False) -> str:
             path = path[len("file:"):]
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back: later
+    steps start from files that outlive any executor, and read only the columns
+    they use."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
