@@ -27,14 +27,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.llm.tables import sent_if_small
 from carestar.llm.text import mix, shingle_set
 from carestar.operators.graph import connected_components
 from carestar.session import stored
 
 #: Symbols in a chunk of the signature, and those that may differ within it.
 CHUNK, ERRORS = 5, 1
-#: Up to so many ids (16 bytes each) are sent to every executor; beyond, Spark joins by shuffle.
-BROADCAST_IDS = 2_000_000
 
 
 def chunks_for(similarity: float) -> int:
@@ -99,8 +98,7 @@ def _index(classes: DataFrame) -> DataFrame:
 
 def _only(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``ids`` (a stored table with the column id)."""
-    ids = ids.withColumnRenamed("id", column)
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, "left_semi")
+    return df.join(sent_if_small(ids.withColumnRenamed("id", column)), column, "left_semi")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:

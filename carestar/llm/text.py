@@ -61,11 +61,12 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums of the bytes, from which ``span_hashes`` hashes
-    any stretch without reading it again."""
+    """Running polynomial sums of the bytes (or code points), from which ``span_hashes``
+    hashes any stretch without reading it again."""
     powers, _ = _tables(len(data) + 1)
+    codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
+    np.cumsum(codes * powers[:len(data)], out=sums[1:])
     return sums
 
 
