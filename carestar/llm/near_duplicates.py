@@ -10,8 +10,9 @@
    candidates.
 3. Candidates are confirmed on their full sets.  In each key's group the
    members are first compared with the most central one, which settles dense
-   groups without listing their pairs; what is still apart is then compared
-   pair by pair, except where shingles that nobody else holds rule a link out.
+   groups without listing their pairs.  What is still apart is compared pair
+   by pair, but a bitmap with the parity of each set rules nearly all pairs
+   out first: two bitmaps never differ in more bits than the sets in members.
 4. Links are merged into components, each named by its smallest doc_id.
 """
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.tables import sent_if_small
@@ -34,6 +35,8 @@ from carestar.session import stored
 
 #: Symbols in a chunk of the signature, and those that may differ within it.
 CHUNK, ERRORS = 5, 1
+#: Bits of the parity bitmap (a power of two, 64 at least).
+PARITY_BITS = 1024
 
 
 def chunks_for(similarity: float) -> int:
@@ -101,26 +104,41 @@ def _only(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return df.join(sent_if_small(ids.withColumnRenamed("id", column)), column, "left_semi")
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap as longs: each bit tells whether an odd number of shingles falls on it."""
+    at = (shingles >> np.uint64(65 - PARITY_BITS.bit_length())).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def _sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"],
-                                "set": [shingle_set(text, shingle).view(np.int64) for text in batch["text"]]})
+            sets = [shingle_set(text, shingle) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "set": [s.view(np.int64) for s in sets],
+                                "parity": [parity(s) for s in sets]})
 
     return _only(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids).mapInPandas(
-        rows, "id long, set array<long>")
+        rows, "id long, set array<long>, parity array<long>")
+
+
+def _can_link(percent: int) -> Column:
+    """Whether sizes n_a and n_b and the parity bitmaps leave room for a link."""
+    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64))
+    total = F.col("n_a") + F.col("n_b")
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+        100 * (total - differing) >= percent * (total + differing))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _end(df: DataFrame, end: str, *columns: str) -> DataFrame:
+    """The columns named for one end of a pair; id becomes the end's own name."""
+    return df.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in columns))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    symbols = chunks_for(percent / 100) * CHUNK
-    far = math.ceil(symbols * (1 - percent / 100) + 5 * math.sqrt(symbols * percent * (100 - percent)) / 100)
-    for end in "ab":
-        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("signature").alias(f"signature_{end}")), end)
-    differing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x != y), lambda d: d))
-    near = stored(pairs.where(differing <= far).select("a", "b"), "candidate-pairs")
+    near = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
     for end in "ab":
-        near = near.join(sets.select(F.col("id").alias(end), F.col("set").alias(f"set_{end}")), end)
+        near = near.join(_end(sets, end, "id", "set"), end)
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (near.withColumn("both", both)
             .where(100 * F.col("both") >= percent * (F.size("set_a") + F.size("set_b") - F.col("both")))
@@ -153,34 +171,24 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
     ids = stored(ids, "candidates")
     sets = stored(_sets(docs, ids.select("id"), shingle), "candidate-sets")
 
-    def comparable(n: str, m: str):
-        return (100 * F.least(n, m) >= percent * F.greatest(n, m))
-
-    centres = (members.join(ids, "id").groupBy("key")
-               .agg(F.max_by(F.struct("id", "n"), F.struct("weight", -F.col("id"))).alias("centre")))
-    first = (members.join(centres, "key").where(F.col("id") != F.col("centre.id"))
-             .where(comparable("n", "centre.n"))
-             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
-    links = stored(_confirmed(first, classes, sets, percent), "links")
+    centres = members.join(ids, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre"))
+    first = (members.join(centres, "key").where("id != centre")
+             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+    for end in "ab":
+        first = first.join(_end(sets.withColumn("n", F.size("set")), end, "id", "n", "parity"), end)
+    links = stored(_confirmed(first.where(_can_link(percent)), sets, percent), "links")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
 
     # What the centres left apart: members of groups that hold several components.
     labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    apart = stored(labelled.join(split, "key", "left_semi").select("key", "id", "n", "component"), "apart")
-    own = (sets.join(apart.select("id").distinct(), "id", "left_semi")
-           .select("id", F.explode("set").alias("shingle"))
-           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
-           .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
-    apart = stored(apart.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-                   .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "apart-comparable")
-    other = apart.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component", "own")))
-    shared = F.least(F.col("n") - F.col("own"), F.col("n_b") - F.col("own_b"))
-    rest = (apart.join(other, "key").where("id < id_b and component != component_b")
-            .where(comparable("n", "n_b") & (100 * shared >= percent * (shared + F.col("own") + F.col("own_b"))))
-            .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = links.unionByName(_confirmed(rest, classes, sets, percent))
+    apart = stored(labelled.join(split, "key", "left_semi").join(sets.select("id", "parity"), "id")
+                   .select("key", "id", "n", "component", "parity"), "apart")
+    columns = ("key", "id", "n", "component", "parity")
+    rest = (_end(apart, "a", *columns).join(_end(apart, "b", *columns), F.col("key_a") == F.col("key_b"))
+            .where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _can_link(percent)))
+    links = links.unionByName(_confirmed(rest, sets, percent))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
 
     # Copies of one text share its class; classes of one document only need no lookup.
