@@ -4,8 +4,8 @@ Two lines within ``EDITS`` edits of each other agree in at least one of EDITS +
 segments of the shorter line (pigeonhole).  So every line is indexed by its segments,
 with its length and the segment's number, and looks itself up by those of its
 substrings that can meet a segment of a line that is no longer than itself.  Lines
-that meet are compared by a bit-parallel edit distance that keeps to the band of
-diagonals within EDITS.  In each index group lines are first compared with the
+that meet, and whose letters don't rule it out, are compared by a bit-parallel edit
+distance that keeps to the band of diagonals within EDITS.  In each index group lines are first compared with the
 earliest one, then only those that still count as new with the rest.
 """
 
@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.tables import SMALL_ROWS, sent_if_small
-from carestar.llm.text import mix, prefix_sums, span_hashes
+from carestar.llm.text import CODES, mix, prefix_sums, span_hashes
 from carestar.session import stored
 
 #: Edits (letters added, dropped or replaced) between lines that count as the same.
@@ -28,7 +28,7 @@ EDITS = 2
 LEAST_LETTERS = 30
 #: A document with at least this share of its letters in repeated lines is a copy as a whole.
 COPY_SHARE = 0.5
-_BLOCK_LETTERS = 1 << 20
+_BLOCK_LETTERS = 1 << 18
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -50,7 +50,7 @@ def within(a: str, b: str, edits: int) -> bool:
             if padded[j + k] == letter:
                 equal |= 1 << k
         # A letter of ``a`` moves one diagonal up, a letter of ``b`` one down; an equal pair stays for free.
-        after = [(reached[0] & equal) << 0]
+        after = [reached[0] & equal]
         for e in range(1, edits + 1):
             after.append(((reached[e] & equal) | reached[e - 1] | (reached[e - 1] >> 1) | (after[e - 1] << 1)) & band)
         if not after[edits]:
@@ -60,8 +60,8 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row number in the batch, line number, start, end and letter sums of all long lines, for
-    documents put together up to about a million letters."""
+    """Batch, row in it, line number, start, end, letter sums and letters of all long lines, for
+    documents put together up to a number of letters."""
     for batch in batches:
         texts, sizes = batch["text"].tolist(), batch["text"].str.len().fillna(0).to_numpy()
         block = np.cumsum(sizes) // _BLOCK_LETTERS
@@ -73,13 +73,13 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]
             counts = np.array([(texts[r] or "").count("\n") + 1 for r in rows])
             line = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
             long = ends - starts >= LEAST_LETTERS
-            yield batch, np.repeat(rows, counts)[long], line[long], starts[long], ends[long], prefix_sums(codes)
+            yield batch, np.repeat(rows, counts)[long], line[long], starts[long], ends[long], prefix_sums(codes), codes
 
 
 def line_table(docs: DataFrame) -> DataFrame:
     """doc, doc_id, number, line (a hash of its text) and letters of every long line."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch, row, number, starts, ends, sums in _blocks(batches):
+        for batch, row, number, starts, ends, sums, _ in _blocks(batches):
             yield pd.DataFrame({"doc": batch["doc"].to_numpy()[row], "doc_id": batch["doc_id"].astype("Int64").array[row],
                                 "number": number, "line": span_hashes(sums, starts, ends).view(np.int64),
                                 "letters": ends - starts})
@@ -105,15 +105,53 @@ def segment_keys(starts: np.ndarray, ends: np.ndarray, sums: np.ndarray, edits:
                 yield fits, mix(span_hashes(sums, at[fits], (at + width)[fits]) + label[fits]), True
 
 
-def _keys(docs: DataFrame) -> DataFrame:
-    """key, line, looks_up: the index entries and look-ups of every long line."""
+def parities(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """For each line, which letters and which pairs of letters it has an odd number of, as two
+    bitmaps.  One edit changes two bits of the first at most, and four of the second."""
+    one = np.uint64(1)
+    letters = CODES[codes & 0xFFFF]
+    pairs = np.append(mix(letters[:-1] + letters[1:] * np.uint64(3)), np.uint64(0))
+    # The stretches between lines are reduced as well, and dropped.
+    maps = []
+    for hashes, last in ((letters, 0), (pairs, 1)):
+        bounds = np.column_stack([starts, ends - last]).ravel()
+        maps.append(np.bitwise_xor.reduceat(np.append(one << (hashes & np.uint64(63)), one), bounds)[0::2].view(np.int64))
+    return maps
+
+
+def _keys(docs: DataFrame, met: DataFrame | None = None) -> DataFrame:
+    """key, line, looks_up: the index entries and look-ups of every long line.  With ``met``, a
+    stored table of keys, only those under these keys, and with the parities of each line."""
+    marked = met is not None
+    few = marked and met.count() <= SMALL_ROWS
+    sent = docs.sparkSession.sparkContext.broadcast(np.sort(met.toPandas()["key"].to_numpy(np.int64)) if few else None)
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, _, starts, ends, sums in _blocks(batches):
+        wanted = sent.value
+        for _, _, _, starts, ends, sums, codes in _blocks(batches):
             lines, first = np.unique(span_hashes(sums, starts, ends).view(np.int64), return_index=True)
-            for which, keys, looks_up in segment_keys(starts[first], ends[first], sums):
-                yield pd.DataFrame({"key": keys.view(np.int64), "line": lines[which], "looks_up": looks_up})
-
-    return docs.select("text").mapInPandas(rows, "key long, line long, looks_up boolean")
+            if not len(lines):
+                continue
+            starts, ends = starts[first], ends[first]
+            traits = parities(codes, starts, ends) if marked else []
+            for which, keys, looks_up in segment_keys(starts, ends, sums):
+                keys = keys.view(np.int64)
+                if few:
+                    at = np.searchsorted(wanted, keys)
+                    hit = np.flatnonzero(wanted[np.minimum(at, len(wanted) - 1)] == keys) if len(wanted) else []
+                    which, keys = which[hit], keys[hit]
+                found = {"key": keys, "line": lines[which], "looks_up": looks_up}
+                yield pd.DataFrame(found | {name: trait[which] for name, trait in zip(("letters", "pairs"), traits)})
+
+    schema = "key long, line long, looks_up boolean" + (", letters long, pairs long" if marked else "")
+    keys = docs.select("text").mapInPandas(rows, schema)
+    return keys if few or not marked else keys.join(met, "key", "left_semi")
+
+
+def _may_be_same(a: str, b: str, edits: int) -> Column:
+    """Whether the parities of two lines leave room for so few edits."""
+    differing = lambda trait: F.bit_count(F.col(f"{a}{trait}").bitwiseXOR(F.col(f"{b}{trait}")))
+    return (differing("letters") <= 2 * edits) & (differing("pairs") <= 4 * edits)
 
 
 def _same(pairs: DataFrame, docs: DataFrame, first: DataFrame, edits: int) -> DataFrame:
@@ -138,29 +176,29 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> tuple[DataFrame, Data
     earlier line in the order of doc_id and line number equals or comes within ``edits`` of."""
     lines = stored(line_table(docs), "lines")
     first = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "number", "doc")).alias("first")), "first-lines")
-    keys = _keys(docs)
-    met = (keys.repartition("key").groupBy("key")
+    met = (_keys(docs).repartition("key").groupBy("key")
            .agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("looks_up").alias("a"), F.max("looks_up").alias("b"))
            .where("low < high and not a and b").select("key"))
-    members = keys.join(sent_if_small(stored(met, "met-keys")), "key", "left_semi").distinct()
-    members = stored(members.join(first, "line").select("key", "line", "looks_up", "first"), "met-lines")
-
-    earliest = members.groupBy("key", "looks_up").agg(F.min(F.struct("first", "line")).alias("lead"))
-    led = (members.join(earliest.select("key", (~F.col("looks_up")).alias("looks_up"), "lead"), ["key", "looks_up"])
-           .where(F.col("line") != F.col("lead.line"))
-           .select(F.when(F.col("first") > F.col("lead.first"), F.col("line")).otherwise(F.col("lead.line")).alias("line"),
-                   F.when(F.col("first") > F.col("lead.first"), F.col("lead.line")).otherwise(F.col("line")).alias("other"))
-           .distinct())
+    members = _keys(docs, stored(met, "met-keys")).distinct().join(first, "line")
+    members = stored(members.select("key", "looks_up", F.struct("first", "line", "letters", "pairs").alias("a")), "met-lines")
+
+    def later_first(pairs: DataFrame) -> DataFrame:
+        """The different lines a and b of each pair that may be the same, the later one as ``line``."""
+        later = F.col("a.first") > F.col("b.first")
+        return (pairs.where((F.col("a.line") != F.col("b.line")) & _may_be_same("a.", "b.", edits))
+                .select(F.when(later, F.col("a.line")).otherwise(F.col("b.line")).alias("line"),
+                        F.when(later, F.col("b.line")).otherwise(F.col("a.line")).alias("other")).distinct())
+
+    earliest = members.groupBy("key", (~F.col("looks_up")).alias("looks_up")).agg(F.min("a").alias("b"))
+    led = stored(later_first(members.join(earliest, ["key", "looks_up"])), "led-lines")
     old = stored(_same(led, docs, first, edits).select("line").distinct(), "old-lines")
 
-    left = members.join(old.withColumn("old", F.lit(True)), "line", "left").withColumn("old", F.col("old").isNotNull())
-    indexed = left.where(~F.col("looks_up")).select("key", "line", "first", "old")
-    looking = left.where("looks_up").select("key", *(F.col(c).alias(f"{c}_b") for c in ("line", "first", "old")))
-    rest = (indexed.join(looking, "key").where(F.col("line") != F.col("line_b"))
-            .where(F.when(F.col("first") > F.col("first_b"), ~F.col("old")).otherwise(~F.col("old_b")))
-            .select(F.when(F.col("first") > F.col("first_b"), F.col("line")).otherwise(F.col("line_b")).alias("line"),
-                    F.when(F.col("first") > F.col("first_b"), F.col("line_b")).otherwise(F.col("line")).alias("other"))
-            .distinct().join(led, ["line", "other"], "left_anti"))
+    left = members.join(old.select(F.col("line").alias("known")), F.col("a.line") == F.col("known"), "left")
+    left = left.select("key", "looks_up", "a", F.col("known").isNotNull().alias("old"))
+    looking = left.where("looks_up").select("key", F.col("a").alias("b"), F.col("old").alias("old_b"))
+    rest = (left.where("not looks_up").join(looking, "key")
+            .where(F.when(F.col("a.first") > F.col("b.first"), ~F.col("old")).otherwise(~F.col("old_b"))))
+    rest = later_first(rest).join(led, ["line", "other"], "left_anti")
     old = old.unionByName(_same(rest, docs, first, edits).select("line")).distinct().withColumn("old", F.lit(True))
 
     again = (lines.join(first, "line").join(old, "line", "left")

@@ -21,7 +21,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+#: A random number for each byte or code point of the first plane; others add their plane's number.
+CODES = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
 
 
 def _all_but(separators: list[int]) -> np.ndarray:
@@ -64,7 +65,9 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums of the bytes (or code points), from which ``span_hashes``
     hashes any stretch without reading it again."""
     powers, _ = _tables(len(data) + 1)
-    codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
+    codes = CODES[data & 0xFFFF]
+    if data.dtype != np.uint8 and data.max(initial=0) > 0xFFFF:
+        codes = mix(codes + (data >> 16))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes * powers[:len(data)], out=sums[1:])
     return sums
