@@ -65,9 +65,12 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums of the bytes (or code points), from which ``span_hashes``
     hashes any stretch without reading it again."""
     powers, _ = _tables(len(data) + 1)
-    codes = CODES[data & 0xFFFF]
-    if data.dtype != np.uint8 and data.max(initial=0) > 0xFFFF:
-        codes = mix(codes + (data >> 16))
+    if data.dtype == np.uint8:
+        codes = CODES[data]
+    else:
+        codes = CODES[data & 0xFFFF]
+        if data.max(initial=0) > 0xFFFF:
+            codes = mix(codes + (data >> 16))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes * powers[:len(data)], out=sums[1:])
     return sums
