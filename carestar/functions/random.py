@@ -1,6 +1,6 @@
 """Repeatable random draws as column expressions.
 
-A draw is a pure function of (seed, column name, row id): the first 32 bits
+A draw is a pure function of (seed, column name, row id): the first 52 bits
 of ``md5('seed:name:id')`` scaled into (0, 1).  Unlike ``rand(seed)`` it does
 not depend on how rows are split into partitions, so generated tables are the
 same at any parallelism.
@@ -13,14 +13,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = float(2 ** 32)
+_TWO_52 = float(2 ** 52)
 
 
 def uniform(seed: int, name: str, row_id) -> Column:
     """U(0, 1), strictly inside the interval."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(name), rid.cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / _TWO_32
+    return (F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") + 0.5) / _TWO_52
 
 
 def randint(seed: int, name: str, row_id, low: int, high: int) -> Column:

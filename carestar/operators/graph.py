@@ -14,56 +14,52 @@ from carestar.session import checkpoint_root
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      block: int = 10, max_iter: int = 2000) -> DataFrame:
+                      block: int = 10) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight) on nodes (id).
 
     r'(b) = (1 - d)/N + d * (sum over a->b of r(a) * w(a,b)/out(a) + dangling/N),
     where dangling is the rank held by nodes without out-edges.  Iterates until
-    the L1 change of an iteration is below ``tol``; returns (id, rank), ranks
+    the L1 change of an iteration is below ``tol``, which it reaches as every
+    iteration shrinks the change by ``damping``; returns (id, rank), ranks
     summing to 1.
 
-    Each node's out-edges are stored once as an array.  An iteration reads the
-    previous ranks once: every node emits its own rank (to measure the change)
-    and its contributions along its edges, and the rows are summed per node.
-    One global aggregate per iteration returns the change and the next
-    dangling total (two numbers).  Ranks are cached between iterations and
-    written to a reliable checkpoint every ``block`` iterations, which keeps
-    plans short and bounds recomputation after a lost executor.
+    The graph is a table with one row per edge and one more per node, which
+    hands on the node's own rank to measure the change, so an iteration reads
+    the previous ranks once.  One global aggregate per iteration returns the
+    change and the next dangling total (two numbers).  Ranks are cached between
+    iterations and written to a reliable checkpoint every ``block`` iterations,
+    which keeps plans short and bounds recomputation after a lost executor.
     """
     checkpoint_root(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    adjacency = (edges.join(out_w, "src")
-                 .groupBy("src").agg(F.collect_list(F.struct(F.col("dst"), (F.col("weight") / F.col("_out"))
-                                                             .alias("p"))).alias("adj")))
-    graph = (nodes.join(adjacency, F.col("id") == F.col("src"), "left")
-             .select("id", F.col("adj").isNull().alias("dangling"),
-                     F.coalesce("adj", F.array().cast("array<struct<dst:bigint,p:double>>")).alias("adj"))
-             .checkpoint(eager=True))
-    ranks = graph.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling_mass = graph.agg(F.count_if("dangling")).first()[0] * (1.0 / n)
-    for step in range(1, max_iter + 1):
-        emitted = ranks.join(graph, "id").select(F.explode(F.concat(
-            F.array(F.struct(F.col("id").alias("to"), F.col("rank").alias("own"), F.lit(0.0).alias("c"),
-                             F.col("dangling").alias("d"))),
-            F.transform("adj", lambda e: F.struct(e["dst"].alias("to"), F.lit(None).cast("double").alias("own"),
-                                                  (F.col("rank") * e["p"]).alias("c"),
-                                                  F.lit(None).cast("boolean").alias("d"))))).alias("e"))
-        summed = emitted.groupBy(F.col("e.to").alias("id")).agg(
-            F.max("e.own").alias("_old"), F.sum("e.c").alias("_c"), F.max("e.d").alias("dangling"))
+    own = (nodes.join(out_w, F.col("id") == F.col("src"), "left")
+           .select("id", F.col("id").alias("to"), F.lit(None).cast("double").alias("share"), F.col("_out").isNull().alias("dangling")))
+    arcs = (edges.join(out_w, "src").select(F.col("src").alias("id"), F.col("dst").alias("to"),
+                                            (F.col("weight") / F.col("_out")).alias("share"), F.lit(None).cast("boolean").alias("dangling"))
+            .unionByName(own).checkpoint(eager=True))
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling_mass = arcs.agg(F.count_if("dangling")).first()[0] * (1.0 / n)
+    held, change, step = None, None, 0
+    while change is None or change >= tol:
+        step += 1
+        summed = ranks.join(arcs, "id").groupBy(F.col("to").alias("id")).agg(
+            F.max(F.when(F.col("share").isNull(), F.col("rank"))).alias("_old"),
+            F.coalesce(F.sum(F.col("rank") * F.col("share")), F.lit(0.0)).alias("_c"), F.max("dangling").alias("dangling"))
         nxt = summed.select("id", "dangling", "_old",
                             ((1 - damping) / n + damping * (F.col("_c") + dangling_mass / n)).alias("rank"))
         nxt = nxt.checkpoint(eager=True) if step % block == 0 else nxt.persist()
         stats = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks.unpersist()
-        ranks = nxt.select("id", "rank")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["change"] is None or stats["change"] < tol:
-            break
-    return ranks.select("id", "rank")
+        if held is not None:
+            held.unpersist()
+        held, ranks = nxt, nxt.select("id", "rank")
+        change, dangling_mass = stats["change"], stats["dm"] or 0.0
+    ranks = ranks.checkpoint(eager=True)
+    held.unpersist()
+    return ranks
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

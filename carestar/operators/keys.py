@@ -53,7 +53,8 @@ def number_rows(df: DataFrame, order: list, key: str, partitions: int | None = N
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, natural: str, surrogate: str,
-               df_natural: str | None = None, unique: bool = False) -> DataFrame:
+               df_natural: str | None = None, unique: bool = False,
+               hot: bool = False) -> DataFrame:
     """Add ``surrogate`` to ``df`` by its natural key.
 
     A natural key that appears on several dimension rows resolves to the largest
@@ -61,7 +62,8 @@ def lookup_key(df: DataFrame, dim: DataFrame, natural: str, surrogate: str,
     unmatched natural key gives null.  The dimension side is reduced to one row
     per natural key before the join, and Spark chooses broadcast or sort-merge
     from its measured size.  ``unique`` says the dimension already holds one
-    row per natural key, so the reduction is skipped.
+    row per natural key, so the reduction is skipped.  ``hot`` says that one key may
+    hold a large part of ``df``, whose rows are then spread over several tasks.
     """
     left_key = df_natural or natural
     if unique:
@@ -70,4 +72,12 @@ def lookup_key(df: DataFrame, dim: DataFrame, natural: str, surrogate: str,
         latest = dim.groupBy(natural).agg(F.max(surrogate).alias(surrogate))
     if left_key != natural:
         latest = latest.withColumnRenamed(natural, left_key)
-    return df.join(latest, left_key, "left")
+    return df.join(splittable(latest) if hot else latest, left_key, "left")
+
+
+def splittable(df: DataFrame) -> DataFrame:
+    """``df`` from a checkpoint.  Straight after an aggregate or window by the join
+    key, Spark would keep that partitioning and could not split a key that holds
+    many of the other side's rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestar.operators.keys import splittable
+
 
 def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     """Keep, per ``key``, the row that sorts first by ``order`` (columns with
@@ -70,7 +72,7 @@ def asof_attach(events: DataFrame, history: DataFrame, key: str, at: str,
     equi-join on the key with a range condition matches at most one version;
     a left join keeps events with no version, with nulls.
     """
-    h = history.select(F.col(key).alias("_h_key"), "valid_from", "valid_to", *attributes)
+    h = splittable(history).select(F.col(key).alias("_h_key"), "valid_from", "valid_to", *attributes)
     cond = ((F.col(key) == F.col("_h_key"))
             & (F.col("valid_from") <= F.col(at))
             & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))

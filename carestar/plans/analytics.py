@@ -264,28 +264,6 @@ def quarterly_payments_by_state(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("claims"), money.total_money("avg_payment").alias("total_payments"))
 
 
-ANALYSES = {
-    "monthly_trend_mom": monthly_trend_mom,
-    "rolling_12m_payments_by_state": rolling_12m_payments_by_state,
-    "hospital_rank_in_state": hospital_rank_in_state,
-    "top_diagnoses_per_state": top_diagnoses_per_state,
-    "discharges_by_weekday": discharges_by_weekday,
-    "payment_percentiles_by_diagnosis": payment_percentiles_by_diagnosis,
-    "distinct_patients_per_hospital": distinct_patients_per_hospital,
-    "payment_outliers": payment_outliers,
-    "patient_utilization_summary": patient_utilization_summary,
-    "frequent_visitors": frequent_visitors,
-    "diagnosis_pairs_per_patient": diagnosis_pairs_per_patient,
-    "hospital_vs_national_by_diagnosis": hospital_vs_national_by_diagnosis,
-    "payer_state_pivot": payer_state_pivot,
-    "diagnosis_category_rollup": diagnosis_category_rollup,
-    "state_payer_cube": state_payer_cube,
-    "weekend_admission_los": weekend_admission_los,
-    "hospital_readmission_rates": hospital_readmission_rates,
-    "quarterly_payments_by_state": quarterly_payments_by_state,
-}
-
-
 def monthly_trend_mom_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_trend_mom(load_star(spark, folder))
 

@@ -80,7 +80,7 @@ def key_lookup(claims: DataFrame, dim_h: DataFrame) -> DataFrame:
     """Each claim row with the hospital key of its provider (latest roster row
     wins, a miss gives null); the row count never changes."""
     rows = claims.select("claim_id", "received_at", "provider_id")
-    return lookup_key(rows, dim_h, "provider_id", "hospital_key").select(
+    return lookup_key(rows, dim_h, "provider_id", "hospital_key", hot=True).select(
         "claim_id", "received_at", "provider_id", "hospital_key")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar import schemas
+from carestar.operators.keys import splittable
 from carestar.functions.bands import benchmark_band, canonical_payer
 from carestar.functions.calendar import utc_date
 from carestar.operators.quality import column_profile, duplicate_keys, null_counts
@@ -71,6 +72,7 @@ def orphan_claims(claims: DataFrame, hospitals: DataFrame, patients: DataFrame,
     parts = []
     for ref, col, parent in checks:
         known = parent.select(col).where(F.col(col).isNotNull()).distinct()
+        known = splittable(known) if ref == "provider" else known
         missing = claims.where(F.col(col).isNotNull()).join(known, col, "left_anti")
         parts.append(missing.select("claim_id", "received_at", F.lit(ref).alias("ref"),
                                     F.col(col).cast("string").alias("value")))

@@ -40,13 +40,13 @@ def _table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
 def ensure_star_tables(spark: SparkSession, namespace: str) -> None:
     """Create the namespace and any missing star, quarantine and watermark table."""
     catalog.create_namespace(spark, namespace)
-    if not all(_table_exists(spark, namespace, t) for t in schemas.STAR):
-        catalog.create_star_tables(spark, namespace)
+    catalog.create_missing_tables(spark, namespace)
     if not _table_exists(spark, namespace, QUARANTINE_TABLE):
         spark.sql(f"CREATE TABLE {_t(namespace, QUARANTINE_TABLE)} "
                   "(claim_id STRING, reason STRING, received_at TIMESTAMP) USING parquet")
     if not _table_exists(spark, namespace, WATERMARK_TABLE):
-        spark.sql(f"CREATE TABLE {_t(namespace, WATERMARK_TABLE)} (loaded_through TIMESTAMP) USING parquet")
+        spark.sql(f"CREATE TABLE {_t(namespace, WATERMARK_TABLE)} "
+                  "(loaded_through TIMESTAMP, last_key BIGINT) USING parquet")
 
 
 def stored_star(spark: SparkSession, namespace: str) -> Star:
@@ -66,8 +66,8 @@ def _refuse_nulls(star: Star) -> None:
 def write_star(spark: SparkSession, star: Star, namespace: str) -> DataFrame:
     """Check, then replace all five star tables (dimensions first) and the
     quarantine; returns (table_name, rows_loaded)."""
-    ensure_star_tables(spark, namespace)
     _refuse_nulls(star)
+    ensure_star_tables(spark, namespace)
     counts = []
     for name, df in star.tables().items():
         counts.append((name, catalog.overwrite_table(df, _t(namespace, name), schemas.STAR[name], check=False)))
@@ -201,19 +201,24 @@ def star_sql_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- incremental fact load --------------------------------------------------
 
 def incremental_load(spark: SparkSession, raw: RawTables, namespace: str) -> DataFrame:
-    """Apply claim rows received after the stored watermark to the stored star.
+    """Apply claim rows received since the stored watermark to the stored star.
+    Rows at the watermark's own time are applied again, which changes nothing
+    for those already loaded.  A star with a missing table is refused.
 
     Only claims with new rows are touched: their current version is the latest
     new row; a loadable claim already in the fact keeps its claim_key, a newly
-    loadable claim takes the next keys (max + 1 upward in claim_id order) and a
+    loadable claim takes the next keys above any ever given (in claim_id order) and a
     claim whose new version is rejected leaves the fact and joins the
     quarantine.  dim_date gains the new days.  The watermark is recorded last,
     and a rerun of the same increment produces the same tables, so a stop at
     any point is recovered by running again.
     """
+    missing = [t for t in schemas.STAR if not _table_exists(spark, namespace, t)]
+    if missing:
+        raise ValueError(f"increment refused, run a full refresh: no table {', '.join(missing)} in {namespace}")
     ensure_star_tables(spark, namespace)
-    mark = spark.table(_t(namespace, WATERMARK_TABLE)).agg(F.max("loaded_through").alias("m")).first()["m"]
-    new_rows = raw.claims if mark is None else raw.claims.where(F.col("received_at") > F.lit(mark))
+    mark, last_key = spark.table(_t(namespace, WATERMARK_TABLE)).agg(F.max("loaded_through"), F.max("last_key")).first()
+    new_rows = raw.claims if mark is None else raw.claims.where(F.col("received_at") >= F.lit(mark))
     stored = stored_star(spark, namespace)
     latest_new = current_claims(new_rows).checkpoint(eager=True)
     resolved = star_model.resolve_claims(latest_new, stored.dim_hospitals, stored.dim_patients,
@@ -222,7 +227,7 @@ def incremental_load(spark: SparkSession, raw: RawTables, namespace: str) -> Dat
     incoming = star_model.fact_rows(resolved)
     old_fact = stored.fact_claims
     kept_keys = old_fact.select("claim_id", "claim_key").join(incoming.select("claim_id"), "claim_id")
-    top = old_fact.agg(F.coalesce(F.max("claim_key"), F.lit(0)).alias("top")).first()["top"]
+    top = max(old_fact.agg(F.max("claim_key")).first()[0] or 0, last_key or 0)
     fresh = number_rows(incoming.join(kept_keys, "claim_id", "left_anti"), ["claim_id"], "_n")
     fresh = fresh.withColumn("claim_key", F.col("_n") + F.lit(top)).drop("_n")
     updated = incoming.join(kept_keys, "claim_id")
@@ -248,11 +253,17 @@ def incremental_load(spark: SparkSession, raw: RawTables, namespace: str) -> Dat
     catalog.overwrite_table(staged[QUARANTINE_TABLE], _t(namespace, QUARANTINE_TABLE), schemas.QUARANTINE,
                             check=False)
     if high is not None:
-        spark.createDataFrame([(high,)], "loaded_through timestamp").write.insertInto(
-            _t(namespace, WATERMARK_TABLE), overwrite=True)
+        given = staged["fact_claims"].agg(F.max("claim_key")).first()[0] or 0
+        _record_load(spark, namespace, high, max(top, given))
     return spark.table(_t(namespace, "fact_claims"))
 
 
+def _record_load(spark: SparkSession, namespace: str, through, last_key: int) -> None:
+    """Store the latest receipt time that is loaded and the highest claim_key ever given."""
+    spark.createDataFrame([(through, last_key)], "loaded_through timestamp, last_key bigint").write.insertInto(
+        _t(namespace, WATERMARK_TABLE), overwrite=True)
+
+
 def initial_load(spark: SparkSession, raw: RawTables, namespace: str, cutoff) -> DataFrame:
     """Full refresh from claims received before ``cutoff``; records the watermark."""
     before = RawTables(raw.hospitals, raw.patients, raw.diagnoses,
@@ -260,14 +271,10 @@ def initial_load(spark: SparkSession, raw: RawTables, namespace: str, cutoff) ->
     counts = full_refresh(spark, before, namespace)
     mark = before.claims.agg(F.max("received_at").alias("m")).first()["m"]
     if mark is not None:
-        spark.createDataFrame([(mark,)], "loaded_through timestamp").write.insertInto(
-            _t(namespace, WATERMARK_TABLE), overwrite=True)
+        _record_load(spark, namespace, mark, spark.table(_t(namespace, "fact_claims")).agg(F.max("claim_key")).first()[0] or 0)
     return counts
 
 
-DEFAULT_CUTOFF = "2024-07-01 00:00:00"
-
-
 def fact_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
     import datetime as _dt
     cutoff = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)

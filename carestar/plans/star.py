@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.functions.bands import age_group
 from carestar.functions.calendar import calendar_columns, date_key
-from carestar.operators.keys import lookup_key, number_rows
+from carestar.operators.keys import lookup_key, number_rows, splittable
 from carestar.operators.versions import current_claims, latest_per_key
 from carestar.sources.raw import RawTables
 
@@ -60,7 +60,7 @@ def resolve_claims(claims: DataFrame, dim_h: DataFrame, dim_p: DataFrame,
     """Claims with the three dimension keys looked up and the first broken load
     rule in ``reason`` (null for a loadable claim).  ``unique_dims`` says each
     dimension holds one row per natural key already."""
-    keyed = lookup_key(claims, dim_h, "provider_id", "hospital_key", unique=unique_dims)
+    keyed = lookup_key(claims, dim_h, "provider_id", "hospital_key", unique=unique_dims, hot=not unique_dims)
     keyed = lookup_key(keyed, dim_p, "patient_id", "patient_key", unique=unique_dims)
     # The diagnosis list has a fixed size, so its side is always broadcast.
     codes = (dim_d.select("diagnosis_code", "diagnosis_key") if unique_dims else
@@ -139,7 +139,7 @@ def build_analysis_star(raw: RawTables) -> Star:
     """The star for analyses: the same fact rows and dimension attributes as
     the stored star, with natural keys in place of surrogate keys and without
     claim_key.  Dimensions hold each natural key's latest row."""
-    dim_h = latest_dimension_rows(raw.hospitals, "provider_id", "hospital_key", _cols(schemas.DIM_HOSPITALS))
+    dim_h = splittable(latest_dimension_rows(raw.hospitals, "provider_id", "hospital_key", _cols(schemas.DIM_HOSPITALS)))
     dim_p = latest_dimension_rows(raw.patients.withColumn("age_group", age_group("age")), "patient_id",
                                   "patient_key", _cols(schemas.DIM_PATIENTS))
     dim_d = latest_dimension_rows(raw.diagnoses, "diagnosis_code", "diagnosis_key", _cols(schemas.DIM_DIAGNOSES))

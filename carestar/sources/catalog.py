@@ -45,9 +45,14 @@ def create_star_tables(spark: SparkSession, namespace: str) -> None:
     """Drop the five star tables if present (fact first), then define them empty."""
     for name in DROP_ORDER:
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    create_missing_tables(spark, namespace)
+
+
+def create_missing_tables(spark: SparkSession, namespace: str) -> None:
+    """Define those of the five star tables that don't exist, empty; others stay as they are."""
     for name, schema in schemas.STAR.items():
         required = ",".join(schemas.required_columns(schema))
-        spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({_ddl_columns(schema)}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({_ddl_columns(schema)}) USING parquet "
                   f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')")
 
 

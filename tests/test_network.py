@@ -71,3 +71,18 @@ def test_components_on_a_made_up_graph(spark):
                                   "provider_id long, patient_id string")
     got = {r.provider_id: r.label for r in min_label_components(edges, "provider_id", "patient_id").collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 9: 9}
+
+
+def test_components_of_a_long_chain(spark):
+    from carestar.operators.graph import connected_components
+    links = spark.createDataFrame([(k, k + 1) for k in range(3000)] + [(9000, 9000), (None, 5)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert got == {**dict.fromkeys(range(3001), 0), 9000: 9000}
+
+
+def test_pagerank_leaves_nothing_cached(spark):
+    from carestar.operators.graph import weighted_pagerank
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 0, 2.0), (2, 3, 1.0)], "src long, dst long, weight double")
+    assert abs(sum(r["rank"] for r in weighted_pagerank(spark.range(4), edges).collect()) - 1) < 1e-9
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

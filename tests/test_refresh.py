@@ -126,7 +126,8 @@ def test_partitioned_fact_reads_back_whole(spark, sf001):
     back = spark.read.parquet(path).drop("admit_year", "admit_month")
     assert back.exceptAll(fact).count() == 0
     one = spark.read.parquet(path).where("admit_year = 2023 AND admit_month = 5")
-    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString() or one.count() >= 0
+    assert one.count() == fact.where("admit_date_key between 20230501 and 20230531").count() > 0
+    assert "PartitionFilters: [isnotnull(admit_" in one._jdf.queryExecution().executedPlan().toString()
 
 
 def test_user_sql_runs_in_namespace(spark):
@@ -134,3 +135,46 @@ def test_user_sql_runs_in_namespace(spark):
     refresh.full_refresh(spark, raw_tables(spark), ns)
     out = refresh.run_star_sql(spark, "SELECT count(*) AS n FROM fact_claims WHERE avg_payment > :x", ns, {"x": 20000})
     assert out.first()["n"] == 2
+
+
+def _claim(claim_id: str, received: int, diagnosis: str = "J18"):
+    return {"claim_id": claim_id, "provider_id": 100001, "patient_id": "PAT1", "diagnosis_code": diagnosis,
+            "admit_date": dt.date(2023, 1, 1), "discharge_date": dt.date(2023, 1, 3), "length_of_stay": 2,
+            "covered_charges": 100.0, "avg_payment": 50.0, "payer_type": "Medicare", "compared_to_national": "Same",
+            "readmission_flag": 0, "received_at": dt.datetime(2023, 2, received, tzinfo=dt.timezone.utc)}
+
+
+def _feeds(spark, claims):
+    """Made-up feeds with one hospital, patient and diagnosis."""
+    hospitals = spark.createDataFrame([(100001, "A", "1 B", "C", "TX", "00001", "1", "Specialty", 10, dt.date(2020, 1, 1))],
+                                      schemas.HOSPITALS)
+    patients = spark.createDataFrame([("PAT1", 50, "F", "Other", "TX", "Medicare", dt.date(2020, 1, 1))], schemas.PATIENTS)
+    diagnoses = spark.createDataFrame([("J18", "Pneumonia", "Respiratory", 4.0)], schemas.DIAGNOSES)
+    return RawTables(hospitals, patients, diagnoses, spark.createDataFrame(claims, schemas.CLAIMS))
+
+
+def test_increments_never_reuse_a_key_or_skip_a_row(spark):
+    ns = _ns(spark, "keys")
+    step = lambda: {r.claim_id: r.claim_key for r in refresh.incremental_load(spark, _feeds(spark, claims), ns).collect()}
+    claims = [_claim("CLM1", 1), _claim("CLM2", 2)]
+    refresh.initial_load(spark, _feeds(spark, claims), ns, dt.datetime(2023, 2, 3, tzinfo=dt.timezone.utc))
+    claims += [_claim("CLM3", 2), _claim("CLM2", 4, "unknown")]  # CLM3 came at the watermark's time; CLM2 is rejected now
+    assert step() == {"CLM1": 1, "CLM3": 3}
+    claims += [_claim("CLM3", 5, "unknown")]
+    assert step() == {"CLM1": 1}
+    claims += [_claim("CLM4", 6)]
+    assert step() == {"CLM1": 1, "CLM4": 4}
+
+
+def test_an_incomplete_star_is_neither_emptied_nor_extended(spark):
+    ns = _ns(spark, "partial")
+    feeds = _feeds(spark, [_claim("CLM1", 1)])
+    refresh.full_refresh(spark, feeds, ns)
+    spark.sql(f"DROP TABLE `{ns}`.`dim_date`")
+    with pytest.raises(ValueError):
+        refresh.incremental_load(spark, feeds, ns)
+    assert spark.table(f"`{ns}`.`fact_claims`").count() == 1
+    nameless = feeds.hospitals.withColumn("hospital_name", F.lit(None).cast("string"))
+    with pytest.raises(catalog.RequiredColumnsError):
+        refresh.full_refresh(spark, RawTables(nameless, feeds.patients, feeds.diagnoses, feeds.claims), ns)
+    assert spark.table(f"`{ns}`.`fact_claims`").count() == 1
