@@ -73,7 +73,7 @@ def score_documents(docs: DataFrame, in_target: str = "in_target") -> DataFrame:
     empty target all its n-grams are equally likely.  Repeated rows count each time.
     """
     counted = count_grams(docs.select("text", F.coalesce(F.col(in_target), F.lit(False)).alias("in_target")))
-    table = counted.orderBy("gram").toPandas()
+    table = counted.orderBy("gram").toArrow().to_pandas()
     gram = table["gram"].to_numpy()
     bits = np.column_stack([losses(gram, table[c].to_numpy(float)) for c in ("target", "background")]).astype(np.float32)
     sent = docs.sparkSession.sparkContext.broadcast((gram.astype(np.int32), bits))

@@ -124,7 +124,7 @@ def _keys(docs: DataFrame, met: DataFrame | None = None) -> DataFrame:
     stored table of keys, only those under these keys, and with the parities of each line."""
     marked = met is not None
     few = marked and met.count() <= SMALL_ROWS
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(met.toPandas()["key"].to_numpy(np.int64)) if few else None)
+    sent = docs.sparkSession.sparkContext.broadcast(np.sort(met.toArrow().to_pandas()["key"].to_numpy(np.int64)) if few else None)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = sent.value

@@ -139,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     vectors = stored(usable(vectors), "vectors")
     queries = usable(queries)
     longest = float(vectors.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow().to_pandas()
     empty = "query_id long, vec_id long, score double"
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

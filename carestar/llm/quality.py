@@ -110,12 +110,12 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
     # One row per indicator at most, whatever the number of documents.
     summed = (labelled.mapInPandas(counts, "feature long, negatives long, positives long")
-              .groupBy("feature").agg(F.sum("negatives").alias("n"), F.sum("positives").alias("p")).toPandas())
+              .groupBy("feature").agg(F.sum("negatives").alias("n"), F.sum("positives").alias("p")).toArrow().to_pandas())
     totals = np.zeros((2, 1 << GRAMS["bits"]))
     totals[:, summed["feature"]] = summed["n"], summed["p"]
     order = F.xxhash64("doc_id")
     last = labelled.select(order.alias("h")).orderBy("h").limit(FIT_ROWS).agg(F.max("h")).first()[0]
-    sample = (labelled.where(order <= F.lit(last)).mapInPandas(found, "found array<int>, quality int").toPandas()
+    sample = (labelled.where(order <= F.lit(last)).mapInPandas(found, "found array<int>, quality int").toArrow().to_pandas()
               if last is not None else pd.DataFrame({"found": [], "quality": []}))
     return fit_on_counts(totals[1], totals[0], list(sample["found"]), sample["quality"].to_numpy())
 

@@ -101,7 +101,7 @@ def fit_toxicity(labelled: DataFrame) -> SeverityModel:
         for batch in batches:
             yield pd.DataFrame({"found": [indicators(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    sample = labelled.mapInPandas(rows, "found array<int>, toxic int").toPandas()
+    sample = labelled.mapInPandas(rows, "found array<int>, toxic int").toArrow().to_pandas()
     return fit_on_sample(list(sample["found"]), sample["toxic"].to_numpy() == 1)
 
 
