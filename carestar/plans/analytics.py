@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carestar.functions import money
 from carestar.functions.bands import PAYERS, canonical_payer
 from carestar.functions.calendar import date_from_key
+from carestar.operators.keys import number_rows, splittable
 from carestar.operators.ranks import exact_percentiles
 from carestar.plans.star import (STAR_SQL, Star, load_star, mean_rounded_sql, pct_rounded_sql,
                                  total_money_sql)
@@ -89,13 +90,19 @@ def rolling_12m_payments_by_state(star: Star) -> DataFrame:
 
 
 def hospital_rank_in_state(star: Star) -> DataFrame:
-    """Dense rank of each provider within its state by total payments."""
+    """Dense rank of each provider within its state by total payments.
+
+    The different totals of all states are numbered in one order, so a state with very many
+    providers is spread over tasks; a rank is the distance from its state's first number.
+    """
     f = _fact_with(star, hospital=("provider_id", "state"))
-    totals = f.groupBy("state", "provider_id").agg(
-        F.coalesce(money.sum_cents("avg_payment"), F.lit(0).cast("decimal(38,0)")).alias("cents"))
-    w = Window.partitionBy("state").orderBy(F.desc("cents"))
-    return totals.select("state", "provider_id", (F.col("cents").cast("double") / 100).alias("total_payments"),
-                         F.dense_rank().over(w).cast("int").alias("state_rank"))
+    totals = splittable(f.groupBy("state", "provider_id").agg(
+        F.coalesce(money.sum_cents("avg_payment"), F.lit(0).cast("decimal(38,0)")).alias("cents")))
+    levels = number_rows(totals.select("state", "cents").distinct(), ["state", F.desc("cents")], "level")
+    firsts = levels.groupBy("state").agg(F.min("level").alias("first"))
+    return totals.join(levels, ["state", "cents"]).join(firsts, "state").select(
+        "state", "provider_id", (F.col("cents").cast("double") / 100).alias("total_payments"),
+        (F.col("level") - F.col("first") + 1).cast("int").alias("state_rank"))
 
 
 def top_diagnoses_per_state(star: Star, k: int = 3) -> DataFrame:
