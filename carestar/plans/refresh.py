@@ -19,9 +19,9 @@ from carestar.plans import reports
 from carestar.plans import star as star_model
 from carestar.plans.quality import required_column_nulls
 from carestar.plans.star import STAR_SQL, Star
-from carestar.sources import catalog
+from carestar.sources import catalog, synthetic
 from carestar.sources.csv import read_csv, write_csv
-from carestar.sources.raw import RawTables, read_raw
+from carestar.sources.raw import RawTables, read_raw, read_raw_csv
 from carestar.session import fresh_folder
 
 QUARANTINE_TABLE = "claims_quarantine"
@@ -85,7 +85,7 @@ def full_refresh(spark: SparkSession, raw: RawTables, namespace: str = DEFAULT_N
     return write_star(spark, star, namespace)
 
 
-def _job_namespace(spark: SparkSession, label: str) -> str:
+def job_namespace(spark: SparkSession, label: str) -> str:
     """A namespace for a job run, located in a fresh folder of the shared root."""
     namespace = f"carestar_{label}"
     catalog.create_namespace(spark, namespace, fresh_folder(spark, f"ns-{label}"))
@@ -93,10 +93,37 @@ def _job_namespace(spark: SparkSession, label: str) -> str:
 
 
 def star_full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    namespace = _job_namespace(spark, "refresh")
+    namespace = job_namespace(spark, "refresh")
     return full_refresh(spark, RawTables.load(spark, folder), namespace)
 
 
+def load_generated_star(spark: SparkSession, known: RawTables, folder: str, namespace: str, hospitals: int = 200,
+                        patients: int = 5000, claims: int = 20000, seed: int = 42) -> DataFrame:
+    """Generate feeds that extend the ``known`` ones, write them as CSV files under ``folder``, and
+    replace the star in ``namespace`` from those files alone.  Returns the stored fact with the
+    natural keys of its dimensions."""
+    made = {"hospitals": synthetic.generate_hospitals(spark, known.hospitals, hospitals, seed),
+            "patients": synthetic.generate_patients(spark, known.patients, patients, seed),
+            "diagnoses": synthetic.generate_diagnoses(known.diagnoses, seed)}
+    for name, df in made.items():
+        write_csv(df, f"{folder}/{name}")
+    parents = [read_raw_csv(spark, folder, name) for name in made]
+    write_csv(synthetic.generate_claims(spark, *parents, claims, seed), f"{folder}/claims")
+    full_refresh(spark, RawTables(*parents, read_raw_csv(spark, folder, "claims")), namespace)
+    star = stored_star(spark, namespace)
+    named = (star.fact_claims.join(star.dim_hospitals.select("hospital_key", "provider_id"), "hospital_key")
+             .join(star.dim_patients.select("patient_key", "patient_id"), "patient_key")
+             .join(star.dim_diagnoses.select("diagnosis_key", "diagnosis_code"), "diagnosis_key"))
+    return named.select("claim_key", "claim_id", "hospital_key", "provider_id", "patient_key", "patient_id", "diagnosis_key",
+                        "diagnosis_code", "admit_date_key", "discharge_date_key", "length_of_stay", "covered_charges",
+                        "avg_payment", "payer_type", "compared_to_national", "readmission_flag")
+
+
+def generated_star_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_generated_star(spark, RawTables.load(spark, folder), fresh_folder(spark, "generated-feeds"),
+                               job_namespace(spark, "generated"))
+
+
 def star_ddl(spark: SparkSession, namespace: str) -> DataFrame:
     """Create the namespace if missing, drop the star tables (fact first) and
     define them empty; returns the stored column definitions."""
@@ -106,7 +133,7 @@ def star_ddl(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def star_ddl_job(spark: SparkSession, folder: str) -> DataFrame:
-    namespace = _job_namespace(spark, "ddl")
+    namespace = job_namespace(spark, "ddl")
     full_refresh(spark, RawTables.load(spark, folder), namespace)
     return star_ddl(spark, namespace)
 
@@ -114,7 +141,7 @@ def star_ddl_job(spark: SparkSession, folder: str) -> DataFrame:
 def table_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write dim_hospitals twice into a defined table; the table keeps its
     declared schema and holds exactly the rows of the last write."""
-    namespace = _job_namespace(spark, "overwrite")
+    namespace = job_namespace(spark, "overwrite")
     star_ddl(spark, namespace)
     dim = star_model.build_dim_hospitals(read_raw(spark, folder, "hospitals"))
     target = _t(namespace, "dim_hospitals")
@@ -153,7 +180,7 @@ def report_pack(spark: SparkSession, raw: RawTables, namespace: str, out_folder:
 
 
 def report_pack_job(spark: SparkSession, folder: str) -> DataFrame:
-    namespace = _job_namespace(spark, "reports")
+    namespace = job_namespace(spark, "reports")
     return report_pack(spark, RawTables.load(spark, folder), namespace, fresh_folder(spark, "report-pack"))
 
 
@@ -193,7 +220,7 @@ GROUP BY h.state
 
 
 def star_sql_job(spark: SparkSession, folder: str) -> DataFrame:
-    namespace = _job_namespace(spark, "sql")
+    namespace = job_namespace(spark, "sql")
     full_refresh(spark, RawTables.load(spark, folder), namespace)
     return run_star_sql(spark, EXAMPLE_STAR_QUERY, namespace, {"flag": 1})
 
@@ -278,7 +305,7 @@ def initial_load(spark: SparkSession, raw: RawTables, namespace: str, cutoff) ->
 def fact_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
     import datetime as _dt
     cutoff = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
-    namespace = _job_namespace(spark, "incremental")
+    namespace = job_namespace(spark, "incremental")
     raw = RawTables.load(spark, folder)
     initial_load(spark, raw, namespace, cutoff)
     return incremental_load(spark, raw, namespace)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar import schemas
+from carestar.sources.csv import read_csv
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -14,6 +17,15 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def read_raw_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw feed from the header CSV files in ``folder/<table>``, which hold each key once and so
+    have no column for the version's time; it is added as null."""
+    times = {"last_updated", "received_at"}
+    written = T.StructType([f for f in schemas.RAW[table] if f.name not in times])
+    rows = read_csv(spark, f"{folder.rstrip('/')}/{table}", written)
+    return rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW[table] if f.name in times])
+
+
 @dataclass
 class RawTables:
     """The raw feeds a star is built from."""
