@@ -190,6 +190,8 @@ def write_fact_partitioned(fact: DataFrame, path: str) -> DataFrame:
     spark = fact.sparkSession
     parts = fact.withColumn("admit_year", (F.col("admit_date_key") / 10000).cast("int")).withColumn(
         "admit_month", (F.col("admit_date_key") / 100 % 100).cast("int"))
+    # A month's rows are brought together in tasks of a fair size, so it gets few files, and a large month several.
+    parts = parts.hint("rebalance", F.col("admit_year"), F.col("admit_month"))
     parts.write.mode("overwrite").partitionBy("admit_year", "admit_month").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy("admit_year", "admit_month").agg(F.count(F.lit(1)).alias("rows"))
