@@ -108,13 +108,15 @@ def segment_keys(starts: np.ndarray, ends: np.ndarray, sums: np.ndarray, edits:
 def parities(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """For each line, which letters and which pairs of letters it has an odd number of, as two
     bitmaps.  One edit changes two bits of the first at most, and four of the second."""
-    one = np.uint64(1)
-    letters = CODES[codes & 0xFFFF]
+    one, sizes = np.uint64(1), ends - starts
+    after = np.cumsum(sizes)
+    begin = after - sizes
+    letters = CODES[codes[np.arange(sizes.sum()) + np.repeat(starts - begin, sizes)] & 0xFFFF]
     pairs = np.append(mix(letters[:-1] + letters[1:] * np.uint64(3)), np.uint64(0))
     # The stretches between lines are reduced as well, and dropped.
     maps = []
     for hashes, last in ((letters, 0), (pairs, 1)):
-        bounds = np.column_stack([starts, ends - last]).ravel()
+        bounds = np.column_stack([begin, after - last]).ravel()
         maps.append(np.bitwise_xor.reduceat(np.append(one << (hashes & np.uint64(63)), one), bounds)[0::2].view(np.int64))
     return maps
 
@@ -133,15 +135,20 @@ def _keys(docs: DataFrame, met: DataFrame | None = None) -> DataFrame:
             if not len(lines):
                 continue
             starts, ends = starts[first], ends[first]
-            traits = parities(codes, starts, ends) if marked else []
-            for which, keys, looks_up in segment_keys(starts, ends, sums):
-                keys = keys.view(np.int64)
-                if few:
-                    at = np.searchsorted(wanted, keys)
-                    hit = np.flatnonzero(wanted[np.minimum(at, len(wanted) - 1)] == keys) if len(wanted) else []
-                    which, keys = which[hit], keys[hit]
-                found = {"key": keys, "line": lines[which], "looks_up": looks_up}
-                yield pd.DataFrame(found | {name: trait[which] for name, trait in zip(("letters", "pairs"), traits)})
+            made = [(which, keys.view(np.int64), np.full(len(keys), looks_up))
+                    for which, keys, looks_up in segment_keys(starts, ends, sums)]
+            which, keys, looks_up = (np.concatenate(parts) for parts in zip(*made))
+            if few:
+                at = np.searchsorted(wanted, keys)
+                hit = np.flatnonzero(wanted[np.minimum(at, len(wanted) - 1)] == keys) if len(wanted) else at[:0]
+                which, keys, looks_up = which[hit], keys[hit], looks_up[hit]
+            found = {"key": keys, "line": lines[which], "looks_up": looks_up}
+            if marked and len(which):
+                # Only lines under a wanted key need their parities.
+                those, place = np.unique(which, return_inverse=True)
+                found |= {name: trait[place] for name, trait in zip(("letters", "pairs"), parities(codes, starts[those], ends[those]))}
+            if len(which):
+                yield pd.DataFrame(found)
 
     schema = "key long, line long, looks_up boolean" + (", letters long, pairs long" if marked else "")
     keys = docs.select("text").mapInPandas(rows, schema)
