@@ -31,10 +31,15 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (word runs of five, similarity of 0.8 or more)."""
-    found = near_duplicate_components(docs.select("doc_id", "text"), shingle=5, percent=80)
-    gone = stored(found.where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(sent_if_small(gone), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates (word runs of five, similarity of 0.8 or more).
+
+    Rows are told apart by doc_id and text together, so different texts under one doc_id, or
+    without any, are judged each by itself.  Rows equal in both count as one document.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicate_components(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    gone = stored(found.where("not kept").select(F.col("doc_id").alias("_row")).distinct(), "near-copies")
+    return keyed.join(sent_if_small(gone), "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
