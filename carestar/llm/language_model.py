@@ -1,10 +1,13 @@
 """Documents that read like a target corpus: the cross-entropy difference of two models.
 
-Two n-gram models of letters are matched in everything but their text: one counts the
-documents of the target, the other all documents.  Both share one vocabulary, the 256
-byte values, so their losses compare token by token.  A document's score is the mean
-over its tokens of the target model's loss less the background model's loss, in bits:
-the lower, the more the document is like the target.
+Two word models are matched in everything but their text: one counts the documents of
+the target, the other all documents.  Each predicts a word from the one before it.  Both
+share one vocabulary, the words of all documents, so their losses compare word by word.
+A document's score is the mean over its words of the target model's loss less the
+background model's loss, in bits: the lower, the more the document is like the target.
+
+The counts grow with the text, so they stay in tables: each pair of words is looked up
+once per block of documents, with the list of those that hold it.
 """
 
 from __future__ import annotations
@@ -12,83 +15,102 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.tables import sent_if_small
-from carestar.llm.text import lowered
-
-#: Tokens that a model looks at, the predicted one included.  There are 256 ** ORDER n-grams at most.
-ORDER = 3
-
-
-def grams(data: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """The number of the n-gram that ends at each byte; texts begin with zeros."""
-    padded = np.concatenate([np.zeros(order - 1, np.int32), data.astype(np.int32)])
-    total = np.zeros(len(data), np.int32)
-    for k in range(order):
-        total = total * 256 + padded[k:k + len(data)]
-    return total
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """gram, target, background: how often each n-gram occurs in the target's texts and in all.
-    ``docs`` has text and in_target.  Every partition adds up its own texts before the shuffle."""
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[bool, np.ndarray] = {k: np.zeros(256 ** ORDER, np.int32) for k in (False, True)}
-        for batch in batches:
-            for text, chosen in zip(batch["text"], batch["in_target"]):
-                found, times = np.unique(grams(lowered(text)), return_counts=True)
-                total[bool(chosen)][found] += times.astype(np.int32)
-        at = np.flatnonzero(total[False] | total[True])
-        target = total[True][at].astype(np.int64)
-        yield pd.DataFrame({"gram": at, "target": target, "background": target + total[False][at]})
-
-    return (docs.select("text", "in_target").mapInPandas(counts, "gram long, target long, background long")
-            .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-
-
-def losses(gram: np.ndarray, count: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """Bits to predict the last token of each n-gram from those before it.  Each order's estimate is
-    mixed with the next shorter one's by the number of different tokens seen after the context
-    (Witten-Bell), down to all tokens being equally likely."""
-    chance = np.full(len(gram), 1 / 256)
-    for size in range(1, order + 1):
-        short, where = np.unique(gram % 256 ** size, return_inverse=True)
-        times = np.bincount(where, count, len(short))
-        _, context = np.unique(short // 256, return_inverse=True)
-        seen, kinds = np.bincount(context, times), np.bincount(context, times > 0)
-        mass = np.maximum(seen + kinds, 1)
-        chance = np.where(seen[context[where]] > 0, (times[where] + kinds[context[where]] * chance) / mass[context[where]],
-                          chance)
-    return -np.log2(chance)
+from carestar.llm.text import mix, word_hashes
+from carestar.session import stored
+
+#: Words whose pairs are put together before they leave a task.
+BLOCK_WORDS = 1 << 20
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """before, word, start, owners: the distinct word pairs of a block of texts, and where in
+    ``owners`` the second column's values for each pair start, one per occurrence.  The first word follows 0."""
+    def block() -> tuple[np.ndarray, ...]:
+        before, word, owners = (np.concatenate(column) for column in zip(*held))
+        pair = mix(before.view(np.uint64)) + word.view(np.uint64)
+        order = np.argsort(pair)
+        start = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0))
+        return before[order[start]], word[order[start]], start, owners[order]
+
+    held, size = [], 0
+    for batch in batches:
+        for text, owner in zip(*(column.to_pylist() for column in batch.columns)):
+            words = word_hashes(text).view(np.int64)
+            if len(words):
+                held.append((np.append(0, words[:-1]), words, np.full(len(words), owner)))
+                size += len(words)
+            if size >= BLOCK_WORDS:
+                yield block()
+                held, size = [], 0
+    if held:
+        yield block()
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """before, word, target, background: how often each word follows another in the target's texts
+    and in all.  ``docs`` has text and in_target.  Every task adds up its own texts before the shuffle."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for before, word, start, chosen in _blocks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (before, word, np.add.reduceat(chosen.astype(np.int64), start),
+                                       np.diff(np.append(start, len(chosen))))], ["before", "word", "target", "background"])
+
+    return (docs.select("text", "in_target").mapInArrow(counts, "before long, word long, target long, background long")
+            .groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """before, word, target_loss, background_loss: bits to predict each word of ``pairs`` (a stored table
+    as ``count_pairs`` returns it) after the one before.  The estimate is mixed with that of the word
+    alone, and this one with all words being equally likely, by the number of different words seen
+    there (Witten-Bell)."""
+    models = ("target", "background")
+
+    def mixed(count: Column, seen: Column, kinds: Column, chance: Column) -> Column:
+        return F.when(seen > 0, (count + kinds * chance) / (seen + kinds)).otherwise(chance)
+
+    def totals(of: DataFrame, *by: str) -> DataFrame:
+        return of.groupBy(*by).agg(*(F.sum(m).alias(f"{m}_seen") for m in models),
+                                   *(F.count_if(F.col(m) > 0).alias(f"{m}_kinds") for m in models))
+
+    words = stored(pairs.groupBy("word").agg(*(F.sum(m).alias(m) for m in models)), "words")
+    size, overall = max(words.count(), 1), totals(words).first()
+    alone = words.select("word", *(mixed(F.col(m), F.lit(overall[f"{m}_seen"]), F.lit(overall[f"{m}_kinds"]), F.lit(1 / size))
+                                   .alias(f"{m}_alone") for m in models))
+    contexts = stored(totals(pairs, "before"), "word-contexts")
+    return (pairs.join(sent_if_small(alone), "word").join(sent_if_small(contexts), "before")
+            .select("before", "word", *(
+                (-F.log2(mixed(F.col(m), F.col(f"{m}_seen"), F.col(f"{m}_kinds"), F.col(f"{m}_alone")))).cast("float")
+                .alias(f"{m}_loss") for m in models)))
 
 
 def score_documents(docs: DataFrame, in_target: str = "in_target") -> DataFrame:
     """Every row and column of ``docs`` (text, boolean ``in_target``) with ``target_loss``,
-    ``background_loss`` (bits per token) and ``loss_difference``.
+    ``background_loss`` (bits per word) and ``loss_difference``.
 
-    A null or empty text has no tokens and three nulls.  A null in ``in_target`` means no.  With an
-    empty target all its n-grams are equally likely.  Repeated rows count each time.
+    A null, empty or blank text has no words and three nulls.  A null in ``in_target`` means no.  With an
+    empty target all words are equally likely.  Repeated rows count each time.
     """
-    counted = count_grams(docs.select("text", F.coalesce(F.col(in_target), F.lit(False)).alias("in_target")))
-    table = counted.orderBy("gram").toArrow().to_pandas()
-    gram = table["gram"].to_numpy()
-    bits = np.column_stack([losses(gram, table[c].to_numpy(float)) for c in ("target", "background")]).astype(np.float32)
-    sent = docs.sparkSession.sparkContext.broadcast((gram.astype(np.int32), bits))
-
-    @F.pandas_udf("target_loss double, background_loss double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, bits = sent.value
-        place = np.zeros(256 ** ORDER, np.int32)
-        place[known] = np.arange(len(known))
-        for texts in batches:
-            means = [bits[place[grams(lowered(t))]].mean(axis=0, dtype=float) if t else (None, None) for t in texts]
-            yield pd.DataFrame(means, columns=["target_loss", "background_loss"], dtype=float)
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for before, word, start, texts in _blocks(batches):
+            lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(texts)), pa.int32()), pa.array(texts))
+            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), lists], ["before", "word", "texts"])
 
     added = ["target_loss", "background_loss", "loss_difference"]
-    return (docs.drop(*added).withColumn("_losses", score("text")).select("*", "_losses.*").drop("_losses")
+    pair = F.xxhash64("before", "word").alias("pair")
+    counted = stored(count_pairs(docs.select("text", F.coalesce(F.col(in_target), F.lit(False)).alias("in_target"))), "word-pairs")
+    losses = stored(pair_losses(counted).select(pair, *added[:2]), "pair-losses")
+    # Equal texts have equal losses, so a text is known by its hash.
+    keyed = docs.drop(*added).withColumn("_text", F.xxhash64("text"))
+    means = (keyed.select("text", "_text").mapInArrow(holders, "before long, word long, texts array<long>")
+             .select(pair, "texts").join(losses, "pair").select(F.explode("texts").alias("_text"), *added[:2])
+             .groupBy("_text").agg(*(F.avg(c).alias(c) for c in added[:2])))
+    return (keyed.join(sent_if_small(stored(means, "text-losses")), "_text", "left").drop("_text")
             .withColumn("loss_difference", F.col("target_loss") - F.col("background_loss")))
 
 

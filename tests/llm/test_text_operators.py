@@ -199,8 +199,21 @@ def test_losses_tell_the_target_apart(spark):
     assert rows[90].loss_difference is None and rows[91].target_loss is None
 
 
-def test_losses_are_probabilities():
-    found = np.arange(256 ** 2, dtype=np.int32)
-    count = np.random.default_rng(0).integers(0, 3, len(found)).astype(float)
-    chances = 2.0 ** -language_model.losses(found, count, order=2)
-    assert np.allclose(chances.reshape(256, 256).sum(axis=1), 1)
+def test_losses_are_probabilities(spark, tmp_path):
+    count = np.random.default_rng(0).integers(0, 3, (2, 30, 30))
+    rows = [(a, b, int(count[0, a, b]), int(count[:, a, b].sum())) for a in range(30) for b in range(30)]
+    spark.createDataFrame(rows, "before long, word long, target long, background long").write.parquet(f"{tmp_path}/pairs")
+    found = language_model.pair_losses(spark.read.parquet(f"{tmp_path}/pairs")).groupBy("before").agg(
+        *(F.sum(F.pow(F.lit(2.0), -F.col(c))) for c in ("target_loss", "background_loss"))).collect()
+    assert len(found) == 30 and np.allclose([r[1:] for r in found], 1, atol=1e-5)
+
+
+def test_losses_tell_the_order_of_words(spark, monkeypatch):
+    # All words begin and end alike, so both orders have the same runs of three letters.
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 100)
+    ring = ["tat", "tet", "tit", "tot", "tut", "tyt"] * 6
+    texts = [(k, " ".join((ring if k % 2 else ring[::-1])[k % 6:k % 6 + 25])) for k in range(40)]
+    docs = table(spark, texts).withColumn("in_target", F.col("doc_id").isin(1, 3, 5))
+    rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    assert len(rows) == 40
+    assert max(rows[k].loss_difference for k in range(1, 40, 2)) < min(rows[k].loss_difference for k in range(0, 40, 2)) - 1
