@@ -219,7 +219,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, copy_share: floa
 
     The first of several equal or nearly equal lines stays, in the order of doc_id and line number.
     A document that consists of repeated lines by ``copy_share`` or more of its letters is a copy
-    as a whole: it is marked and left as it is, as cutting it would leave scraps.  Lines under
+    as a whole: ``is_copy`` tells so, and its lines are cut like any others.  Lines under
     LEAST_LETTERS letters always stay.  A null or empty text is returned unchanged.  Rows equal in
     doc_id and text count as one document.  Rows without doc_id come before all others.
     """
@@ -238,7 +238,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, copy_share: floa
 
     copy = F.coalesce(F.col("_letters") >= copy_share * F.length("text"), F.lit(False))
     joined = keyed.join(cuts, "_doc", "left").withColumn("is_copy", copy)
-    joined = joined.withColumn("_cut", F.when(~F.col("is_copy"), F.col("_cut")))
     return joined.withColumn("text", rest("text", "_cut")).select(
         *kept, F.coalesce(F.size("_cut"), F.lit(0)).alias("n_cut"), "is_copy")
 

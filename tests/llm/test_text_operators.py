@@ -92,11 +92,18 @@ def test_repeated_lines_are_cut_once(spark):
     assert got[0].text == texts[0][1]
     assert got[1].text == f"{own[1]}\nshort" and got[1].n_cut == 1
     assert got[2].text == own[2]
-    assert got[3].is_copy and got[3].text == own[0]
+    assert got[3].is_copy and got[3].text == "" and got[3].n_cut == 1
     assert got[4].text is None and got[5].text == ""
     assert got[0].source == "s0"
 
 
+def test_lines_repeated_within_a_copy_are_cut_too(spark):
+    a, b, c = (" ".join(words(30, k)) for k in range(3))
+    got = {r.doc_id: r for r in lines.without_repeated_lines(table(spark, [(0, f"{a}\n{b}"), (1, f"{b}\n{c}\n{a}\n{c}")])).collect()}
+    assert not got[0].is_copy and got[0].text == f"{a}\n{b}"
+    assert got[1].is_copy and got[1].text == c and got[1].n_cut == 3
+
+
 def test_repeated_lines_match_brute_force(spark):
     draw, texts, seen = random.Random(5), [], []
     for k in range(60):
