@@ -4,9 +4,10 @@ A streaming parser turns a page into lines, one per block of text, and counts th
 tags around each.  Lines of running text have much text per tag; menus and link
 lists have little.  The ratios are smoothed with a Gaussian, so that a short
 paragraph between long ones counts as text, and a threshold splits the lines in
-two clusters.  The element that holds the most text of the upper cluster, and no
-more than it needs, is the article; all its lines are returned but for those in
-elements that are marked as something else (navigation, forms, comments, ...).
+two clusters.  The innermost element that holds the whole upper cluster, or the
+article or main element around it, is the article; all its lines are returned but
+for those in elements that are marked as something else (navigation, forms,
+comments, ...).
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class _Lines(HTMLParser):
         self._open: list[tuple[str, bool, int]] = []
         self._parts: list[str] = []
         self._tags = self._hidden = self._sections = 0
+        self.articles: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -76,6 +78,8 @@ class _Lines(HTMLParser):
         other = tag in OTHER or marked or any(name == "hidden" for name, _ in attrs)
         self._hidden += other
         self._sections += tag in SECTIONS
+        if tag in ("article", "main"):
+            self.articles.add(self._sections)
         self._open.append((tag, other, self._sections if tag in SECTIONS else 0))
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,13 +119,9 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smoothed(np.array([len(line.text) / max(line.tags, 1) for line in lines]))
     content = ratios >= min(ratios.std(), ratios.mean())
-    held: dict[int, int] = {}
-    for line, chosen in zip(lines, content):
-        for section in line.inside if chosen else ():
-            held[section] = held.get(section, 0) + len(line.text)
-    # Sections are numbered from the outside in, so the last one with nearly all the text is the tightest.
-    enough = 0.8 * max(held.values(), default=0)
-    article = max((section for section, size in held.items() if size >= enough), default=0)
+    around = set.intersection(*(set(line.inside) for line, chosen in zip(lines, content) if chosen))
+    # Sections are numbered from the outside in.  A title may stand in the outermost article or main element only.
+    article = min(around & parser.articles, default=max(around, default=0))
     return "\n\n".join(line.text for line in lines if not article or article in line.inside)
 
 

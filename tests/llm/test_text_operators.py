@@ -185,6 +185,15 @@ def test_main_text_leaves_the_frame_out():
     assert web_text.main_text(None) == web_text.main_text("<p> </p>") == ""
 
 
+def test_main_text_keeps_what_stands_beside_the_largest_section():
+    most, last = [f"Paragraph {k} has a good deal to say about things that matter." for k in range(9)], "The last one has its say here, too."
+    body = "".join(f"<p>{p}</p>" for p in most)
+    for tag in ("article", "main"):
+        html = (f"<body><div><a href=x>Home</a></div><{tag}><h1>Title</h1><div>{body}</div><div><p>{last}</p></div></{tag}>"
+                "<div><a href=y>Imprint</a></div></body>")
+        assert web_text.main_text(html) == "\n\n".join(["Title", *most, last])
+
+
 def test_url_rules(spark):
     urls = ["https://a.example.org/es/1?q", "http://example.org/en/15", "http://EXAMPLE.org/en/2", "x://shop.com/de/", "x://com/fr/1#t",
             "http://notexample.net/de/", None, "no url", "http://org"] + [f"http://bad-{k % 2}.example.net/p/{k}" for k in range(40)]
