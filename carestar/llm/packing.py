@@ -13,6 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.llm.near_duplicates import near_duplicate_components
+from carestar.llm.tables import sent_if_small
+from carestar.session import stored
+
 CAPACITY = 8192
 #: Pieces packed together in one task.  Each group of so many wastes a few open sequences at most.
 GROUP_ROWS = 4000
@@ -80,6 +84,17 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, copies: str | None = None) -
         packed, "sequence_id long, doc_id long, source string, start int, length int, text string")
 
 
+def with_copies(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with ``copies``, equal for near-duplicates (word runs of
+    five, similarity of 0.8 or more).  Rows are told apart by doc_id and text together."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicate_components(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    groups = stored(found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("copies")).distinct(), "copies")
+    return keyed.join(sent_if_small(groups), "_row").drop("_row")
+
+
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of the documents in ``folder`` is packed: sequence_id, doc_id, source, start, length."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet")).drop("text")
+    """Where each piece of the documents in ``folder`` is packed, near-duplicates apart from each
+    other: sequence_id, doc_id, source, start, length."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    return pack(with_copies(docs), copies="copies").drop("text")

@@ -143,6 +143,14 @@ def test_packing_keeps_every_letter_and_every_rule(spark):
         assert len({r.source for r in held}) == len(held) == len({r.text for r in held})
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    base = words(200, 1)
+    texts = [(1, " ".join(base)), (2, " ".join([*base[:100], "other", *base[101:]])), (3, " ".join(words(200, 2))), (None, "one two")]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = {r.doc_id: r.sequence_id for r in packing.packing_job(spark, str(tmp_path)).collect()}
+    assert len(placed) == 4 and placed[1] != placed[2] and len(set(placed.values())) == 2
+
+
 def test_best_fit_takes_the_tightest_sequence_without_conflict():
     # 6 and 7 open two sequences; 3 fits tightest beside 7 but shares its source, so it joins 6.
     assert packing.best_fit([6, 7, 3], ["a", "b", "b"], [None] * 3, 10) == [1, 0, 1]
