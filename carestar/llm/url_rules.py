@@ -59,26 +59,27 @@ def host_words(url: Column) -> Column:
     return F.split(host_of(url), r"[^\p{L}0-9]+")
 
 
-def telling_tokens(labelled: DataFrame, least: float) -> DataFrame:
-    """The tokens that rules are made of: those on at least ``least`` pages, and on bad ones more
-    often than the average token.  Of tokens that stand on the very same pages, one is enough."""
-    bad = F.avg(F.col("bad").cast("int"))
-    average = labelled.agg(bad).first()[0] or 0.0
+def token_items(labelled: DataFrame, least: float) -> DataFrame:
+    """token, item: the tokens that rules can be made of, those on at least ``least`` bad pages.
+    Tokens on the very same labelled pages are one item, as labels can't tell them apart."""
     tokens = labelled.select("bad", F.xxhash64("page_id").alias("page"), F.explode("tokens").alias("token"))
-    return (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("pages"), bad.alias("rate"),
+    return (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad_pages"),
                                         F.sum(F.col("page").cast("decimal(38,0)")).alias("which"))
-            .where((F.col("pages") >= least) & (F.col("rate") > average))
-            .groupBy("pages", "which").agg(F.min("token").alias("token")).select("token"))
+            .where(F.col("bad_pages") >= least)
+            .groupBy("pages", "which").agg(F.min("token").alias("item"), F.collect_list("token").alias("alike"))
+            .select(F.explode("alike").alias("token"), "item"))
 
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE,
-               longest: int = LONGEST) -> DataFrame:
-    """Blocking rules (tokens, confidence) from ``labelled`` (page_id, tokens, bad boolean).  A rule
+               longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
+    """Blocking rules (tokens, confidence) from ``labelled`` (page_id, tokens, bad boolean), and the
+    items (token, item) they are made of: any token of an item fulfils its part of a rule.  A rule
     is dropped if a shorter one within it is a rule too, as it would block nothing more."""
     pages = labelled.count()
     least = max(LEAST_PAGES, support * pages)
-    kept = (labelled.withColumn("token", F.explode("tokens")).join(telling_tokens(labelled, least), "token")
-            .groupBy("page_id", "bad").agg(F.collect_set("token").alias("items"))
+    items = stored(token_items(labelled, least), "url-items")
+    kept = (labelled.withColumn("token", F.explode("tokens")).join(items, "token")
+            .groupBy("page_id", "bad").agg(F.collect_set("item").alias("items"))
             .select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items")))
     kept = stored(kept, "url-token-sets")
     found = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(kept.count(), 1)),
@@ -90,19 +91,21 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     implied = (rules.withColumn("token", F.explode("tokens")).join(shorter, "token")
                .where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))
                .select("tokens").distinct())
-    return rules.join(implied, "tokens", "left_anti")
+    return rules.join(implied, "tokens", "left_anti"), items
 
 
-def blocked_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+def blocked_tokens(token_sets: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct ``tokens`` arrays of ``token_sets`` that some rule covers."""
-    sets = token_sets.select("tokens").distinct()
-    used = rules.select(F.explode("tokens").alias("token")).distinct()
-    frequency = (sets.select(F.explode("tokens").alias("token")).join(used, "token", "left_semi")
+    used = rules.select(F.explode("tokens").alias("item")).distinct()
+    sets = (token_sets.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+            .join(items.join(used, "item"), "token").groupBy("tokens").agg(F.collect_set("item").alias("items")))
+    sets = stored(sets, "url-item-sets")
+    frequency = (sets.select(F.explode("items").alias("token"))
                  .groupBy("token").agg(F.count(F.lit(1)).alias("uses")))
     index = (rules.select(F.col("tokens").alias("rule"), F.explode("tokens").alias("token")).join(frequency, "token")
              .groupBy("rule").agg(F.min_by("token", F.struct("uses", "token")).alias("token")))
-    return (sets.withColumn("token", F.explode("tokens")).join(index, "token")
-            .where(F.size(F.array_except("rule", "tokens")) == 0).select("tokens").distinct())
+    return (sets.withColumn("token", F.explode("items")).join(index, "token")
+            .where(F.size(F.array_except("rule", "items")) == 0).select("tokens").distinct())
 
 
 def explicit_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
@@ -127,7 +130,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES) -> Dat
     bad = bad | F.arrays_overlap(host_words(F.col("url")), F.array(*map(F.lit, SPAM_WORDS)))
     marked = (tokens.join(labels.withColumnRenamed("doc_id", "page_id"), "page_id")
               .where(F.col("quality").isNotNull() | F.col("toxic").isNotNull()).select("page_id", "tokens", bad.alias("bad")))
-    blocked = blocked_tokens(tokens, mine_rules(marked)).withColumn("mined", F.lit("block"))
+    blocked = blocked_tokens(tokens, *mine_rules(marked)).withColumn("mined", F.lit("block"))
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     return (tokens.join(blocked, "tokens", "left")
             .select("page_id", host.alias("host"), path.alias("path"), "mined",

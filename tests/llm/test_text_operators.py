@@ -215,6 +215,18 @@ def test_url_rules(spark):
     assert {got[k].verdict for k in range(40, 49, 2)} == {"block"} and {got[k].verdict for k in range(41, 49, 2)} == {"allow"}
 
 
+def test_url_rules_from_equal_tokens_and_from_combinations(spark):
+    # Made-up hosts: "zzz" stands only on one labelled host; "red" and "fox" are bad only together.
+    urls = [f"http://zzz-one.example.net/{k}" for k in range(10)] + ["http://zzz.example.com/", "http://one.example.com/"]
+    urls += [f"http://h.example.net/{part}" for part in ["red/fox"] * 10 + ["red"] * 30 + ["fox"] * 30 + ["other"] * 2]
+    bad = [k < 10 or 12 <= k < 22 or k >= 82 for k in range(84)]
+    pages = spark.createDataFrame(list(enumerate(urls)) + [(99, "http://new.example.com/fox/red")], "page_id long, url string")
+    labels = spark.createDataFrame([(k, int(not bad[k]), 0) for k in range(84) if k not in (10, 11)], "doc_id long, quality int, toxic int")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, labels).collect()}
+    assert [got[k] for k in (0, 10, 11, 12, 99)] == ["block"] * 5
+    assert [got[k] for k in (22, 52)] == ["allow"] * 2
+
+
 def test_losses_tell_the_target_apart(spark):
     texts = [(k, (" ".join(words(40, k)) if k % 2 else "zebra quagga okapi " * 10)) for k in range(60)] + [(90, None), (91, "")]
     docs = table(spark, texts).withColumn("in_target", F.col("doc_id") % 4 == 0)
