@@ -1,5 +1,5 @@
 """Storage jobs: table definitions, overwrites, the full refresh, the report
-pack, the partitioned fact, the incremental fact load and user SQL.
+pack, the partitioned fact and user SQL.
 
 Tables live in Spark's catalog under a namespace (database).  Every write
 goes through ``carestar.sources.catalog.overwrite_table``: rows are cast to
@@ -25,7 +25,6 @@ from carestar.sources.raw import RawTables, read_raw, read_raw_csv
 from carestar.session import fresh_folder
 
 QUARANTINE_TABLE = "claims_quarantine"
-WATERMARK_TABLE = "load_watermark"
 DEFAULT_NAMESPACE = "carestar"
 
 
@@ -38,15 +37,14 @@ def _table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
 
 
 def ensure_star_tables(spark: SparkSession, namespace: str) -> None:
-    """Create the namespace and any missing star, quarantine and watermark table."""
+    """Create the namespace and any missing star and quarantine table."""
     catalog.create_namespace(spark, namespace)
+    if spark.catalog.tableExists(_t(namespace, "fact_claims")) and spark.catalog.getTable(_t(namespace, "fact_claims")).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {_t(namespace, 'fact_claims')}")  # the fact of a star that took increments
     catalog.create_missing_tables(spark, namespace)
     if not _table_exists(spark, namespace, QUARANTINE_TABLE):
         spark.sql(f"CREATE TABLE {_t(namespace, QUARANTINE_TABLE)} "
                   "(claim_id STRING, reason STRING, received_at TIMESTAMP) USING parquet")
-    if not _table_exists(spark, namespace, WATERMARK_TABLE):
-        spark.sql(f"CREATE TABLE {_t(namespace, WATERMARK_TABLE)} "
-                  "(loaded_through TIMESTAMP, last_key BIGINT) USING parquet")
 
 
 def stored_star(spark: SparkSession, namespace: str) -> Star:
@@ -227,92 +225,6 @@ def star_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_star_sql(spark, EXAMPLE_STAR_QUERY, namespace, {"flag": 1})
 
 
-# ---- incremental fact load --------------------------------------------------
-
-def incremental_load(spark: SparkSession, raw: RawTables, namespace: str) -> DataFrame:
-    """Apply claim rows received since the stored watermark to the stored star.
-    Rows at the watermark's own time are applied again, which changes nothing
-    for those already loaded.  A star with a missing table is refused.
-
-    Only claims with new rows are touched: their current version is the latest
-    new row; a loadable claim already in the fact keeps its claim_key, a newly
-    loadable claim takes the next keys above any ever given (in claim_id order) and a
-    claim whose new version is rejected leaves the fact and joins the
-    quarantine.  dim_date gains the new days.  The watermark is recorded last,
-    and a rerun of the same increment produces the same tables, so a stop at
-    any point is recovered by running again.
-    """
-    missing = [t for t in schemas.STAR if not _table_exists(spark, namespace, t)]
-    if missing:
-        raise ValueError(f"increment refused, run a full refresh: no table {', '.join(missing)} in {namespace}")
-    ensure_star_tables(spark, namespace)
-    mark, last_key = spark.table(_t(namespace, WATERMARK_TABLE)).agg(F.max("loaded_through"), F.max("last_key")).first()
-    new_rows = raw.claims if mark is None else raw.claims.where(F.col("received_at") >= F.lit(mark))
-    stored = stored_star(spark, namespace)
-    latest_new = current_claims(new_rows).checkpoint(eager=True)
-    resolved = star_model.resolve_claims(latest_new, stored.dim_hospitals, stored.dim_patients,
-                                         stored.dim_diagnoses).checkpoint(eager=True)
-    touched = latest_new.select("claim_id")
-    incoming = star_model.fact_rows(resolved)
-    old_fact = stored.fact_claims
-    kept_keys = old_fact.select("claim_id", "claim_key").join(incoming.select("claim_id"), "claim_id")
-    top = max(old_fact.agg(F.max("claim_key")).first()[0] or 0, last_key or 0)
-    fresh = number_rows(incoming.join(kept_keys, "claim_id", "left_anti"), ["claim_id"], "_n")
-    fresh = fresh.withColumn("claim_key", F.col("_n") + F.lit(top)).drop("_n")
-    updated = incoming.join(kept_keys, "claim_id")
-    cols = [f.name for f in schemas.FACT_CLAIMS.fields]
-    new_fact = (old_fact.join(touched, "claim_id", "left_anti").select(*cols)
-                .unionByName(updated.select(*cols)).unionByName(fresh.select(*cols)))
-    loadable = resolved.where(F.col("reason").isNull())
-    new_days = star_model.build_dim_date(loadable)
-    new_dates = stored.dim_date.unionByName(new_days.join(stored.dim_date.select("date_key"), "date_key",
-                                                          "left_anti"))
-    new_quarantine = (stored.quarantine.join(touched, "claim_id", "left_anti")
-                      .unionByName(star_model.quarantine_rows(resolved)))
-    high = new_rows.agg(F.max("received_at").alias("m")).first()["m"]
-    # Materialise the new versions once: they feed both the null check and the writes.
-    staged = {name: df.checkpoint(eager=True) for name, df in
-              {"fact_claims": new_fact, "dim_date": new_dates, QUARANTINE_TABLE: new_quarantine}.items()}
-    next_star = Star(stored.dim_hospitals, stored.dim_patients, stored.dim_diagnoses, staged["dim_date"],
-                     staged["fact_claims"], staged[QUARANTINE_TABLE], None)
-    _refuse_nulls(next_star)
-    catalog.overwrite_table(staged["dim_date"], _t(namespace, "dim_date"), schemas.DIM_DATE, check=False)
-    catalog.overwrite_table(staged["fact_claims"], _t(namespace, "fact_claims"), schemas.FACT_CLAIMS,
-                            check=False)
-    catalog.overwrite_table(staged[QUARANTINE_TABLE], _t(namespace, QUARANTINE_TABLE), schemas.QUARANTINE,
-                            check=False)
-    if high is not None:
-        given = staged["fact_claims"].agg(F.max("claim_key")).first()[0] or 0
-        _record_load(spark, namespace, high, max(top, given))
-    return spark.table(_t(namespace, "fact_claims"))
-
-
-def _record_load(spark: SparkSession, namespace: str, through, last_key: int) -> None:
-    """Store the latest receipt time that is loaded and the highest claim_key ever given."""
-    spark.createDataFrame([(through, last_key)], "loaded_through timestamp, last_key bigint").write.insertInto(
-        _t(namespace, WATERMARK_TABLE), overwrite=True)
-
-
-def initial_load(spark: SparkSession, raw: RawTables, namespace: str, cutoff) -> DataFrame:
-    """Full refresh from claims received before ``cutoff``; records the watermark."""
-    before = RawTables(raw.hospitals, raw.patients, raw.diagnoses,
-                       raw.claims.where(F.col("received_at") < F.lit(cutoff)))
-    counts = full_refresh(spark, before, namespace)
-    mark = before.claims.agg(F.max("received_at").alias("m")).first()["m"]
-    if mark is not None:
-        _record_load(spark, namespace, mark, spark.table(_t(namespace, "fact_claims")).agg(F.max("claim_key")).first()[0] or 0)
-    return counts
-
-
-def fact_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    import datetime as _dt
-    cutoff = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
-    namespace = job_namespace(spark, "incremental")
-    raw = RawTables.load(spark, folder)
-    initial_load(spark, raw, namespace, cutoff)
-    return incremental_load(spark, raw, namespace)
-
-
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 STAR_FULL_REFRESH_SQL = STAR_SQL + """
@@ -328,28 +240,6 @@ RAW_CLAIMS_CSV_ROUNDTRIP_SQL = "SELECT * FROM claims"
 
 TABLE_OVERWRITE_SQL = STAR_SQL + "SELECT * FROM dim_hospitals"
 
-FACT_INCREMENTAL_LOAD_SQL = STAR_SQL.replace(
-    "WITH cur AS (", "WITH early AS (\n  SELECT * FROM claims WHERE received_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'\n"
-    "  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC) = 1\n),\ncur AS (") + """
-, early_resolved AS (
-  SELECT e.claim_id FROM early e
-  JOIN hk ON e.provider_id = hk.provider_id JOIN pk ON e.patient_id = pk.patient_id
-  JOIN dk ON e.diagnosis_code = dk.diagnosis_code
-  WHERE e.admit_date IS NOT NULL AND e.discharge_date IS NOT NULL
-),
-early_keys AS (SELECT claim_id, row_number() OVER (ORDER BY claim_id) AS claim_key FROM early_resolved),
-top AS (SELECT coalesce(max(claim_key), 0) AS top FROM early_keys),
-keyed AS (
-  SELECT f.* EXCLUDE (claim_key), k.claim_key AS old_key FROM fact_claims f LEFT JOIN early_keys k ON f.claim_id = k.claim_id
-),
--- keys of claims that left the fact after the cutoff are not reused
-fresh AS (SELECT claim_id, (SELECT top FROM top) + row_number() OVER (ORDER BY claim_id) AS new_key FROM keyed WHERE old_key IS NULL)
-SELECT coalesce(k.old_key, fr.new_key) AS claim_key, k.claim_id, k.hospital_key, k.patient_key, k.diagnosis_key,
-       k.admit_date_key, k.discharge_date_key, k.length_of_stay, k.covered_charges, k.avg_payment, k.payer_type,
-       k.compared_to_national, k.readmission_flag
-FROM keyed k LEFT JOIN fresh fr ON k.claim_id = fr.claim_id
-"""
-
 FACT_PARTITIONED_WRITE_SQL = STAR_SQL + """
 SELECT CAST(admit_date_key // 10000 AS INTEGER) AS admit_year, CAST(admit_date_key // 100 % 100 AS INTEGER) AS admit_month,
        count(*) AS rows

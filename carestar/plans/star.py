@@ -77,15 +77,15 @@ def resolve_claims(claims: DataFrame, dim_h: DataFrame, dim_p: DataFrame,
     return keyed.withColumn("reason", reason)
 
 
-def fact_rows(resolved: DataFrame) -> DataFrame:
-    """Fact columns (without claim_key) of loadable resolved claims."""
+def fact_rows(resolved: DataFrame, *more: str) -> DataFrame:
+    """Fact columns (without claim_key), and ``more`` as they are, of loadable resolved claims."""
     loadable = resolved.where(F.col("reason").isNull())
     return loadable.select(
         "claim_id", "hospital_key", "patient_key", "diagnosis_key",
         date_key("admit_date").alias("admit_date_key"),
         date_key("discharge_date").alias("discharge_date_key"),
         "length_of_stay", "covered_charges", "avg_payment", "payer_type",
-        "compared_to_national", "readmission_flag",
+        "compared_to_national", "readmission_flag", *more,
     )
 
 

@@ -118,3 +118,30 @@ def overwrite_table(df: DataFrame, table: str, schema: T.StructType, check: bool
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {table}")
     return int(seen.get["rows"])
+
+
+def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, column: str, folder: str) -> None:
+    """Define an empty Parquet table with a partition for each value of an integer ``column``.  Dropping
+    the table or a partition leaves the files."""
+    spark.sql(f"CREATE TABLE {table} ({_ddl_columns(schemas.as_nullable(schema))}) USING parquet PARTITIONED BY ({column}) LOCATION '{folder}'")
+
+
+def replace_partitions(df: DataFrame, table: str, column: str, values: list[int] | None = None) -> None:
+    """Replace the partitions of ``values`` (default: those in ``df``) by the rows of ``df``.
+
+    All rows are written before anything changes; then each partition is switched to its new
+    folder, or dropped if it has no rows left.  Other partitions aren't touched.
+    """
+    spark = df.sparkSession
+    target = f"{table_location(spark, table)}/v{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(target)
+    filled = {r[0] for r in spark.read.schema(df.schema).parquet(target).select(column).distinct().collect()}
+    present = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    parts = {value: f"PARTITION ({column} = {value})" for value in filled | set(values or [])}
+    for value in filled & present:
+        spark.sql(f"ALTER TABLE {table} {parts[value]} SET LOCATION '{target}/{column}={value}'")
+    if filled - present:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{parts[v]} LOCATION '{target}/{column}={v}'" for v in filled - present))
+    if present & parts.keys() - filled:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(parts[v] for v in present & parts.keys() - filled))
+    spark.sql(f"REFRESH TABLE {table}")

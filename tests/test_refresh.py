@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import refresh
+from carestar.plans import increments, refresh
 from carestar.session import fresh_folder
 from carestar.sources import catalog
 from carestar.sources.csv import read_csv, write_csv
@@ -104,10 +104,10 @@ def test_incremental_load_keeps_keys_and_is_idempotent(spark, sf001):
     ns = _ns(spark, "incr")
     raw = RawTables.load(spark, sf001)
     cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-    refresh.initial_load(spark, raw, ns, cutoff)
+    increments.initial_load(spark, raw, ns, cutoff)
     before = {r.claim_id: r.claim_key for r in spark.table(f"`{ns}`.`fact_claims`").collect()}
-    once = sorted(tuple(r) for r in refresh.incremental_load(spark, raw, ns).collect())
-    twice = sorted(tuple(r) for r in refresh.incremental_load(spark, raw, ns).collect())
+    once = sorted(tuple(r) for r in increments.incremental_load(spark, raw, ns).collect())
+    twice = sorted(tuple(r) for r in increments.incremental_load(spark, raw, ns).collect())
     assert once == twice
     after = {r[1]: r[0] for r in once}
     assert all(after[c] == k for c, k in before.items() if c in after)
@@ -155,9 +155,9 @@ def _feeds(spark, claims):
 
 def test_increments_never_reuse_a_key_or_skip_a_row(spark):
     ns = _ns(spark, "keys")
-    step = lambda: {r.claim_id: r.claim_key for r in refresh.incremental_load(spark, _feeds(spark, claims), ns).collect()}
+    step = lambda: {r.claim_id: r.claim_key for r in increments.incremental_load(spark, _feeds(spark, claims), ns).collect()}
     claims = [_claim("CLM1", 1), _claim("CLM2", 2)]
-    refresh.initial_load(spark, _feeds(spark, claims), ns, dt.datetime(2023, 2, 3, tzinfo=dt.timezone.utc))
+    increments.initial_load(spark, _feeds(spark, claims), ns, dt.datetime(2023, 2, 3, tzinfo=dt.timezone.utc))
     claims += [_claim("CLM3", 2), _claim("CLM2", 4, "unknown")]  # CLM3 came at the watermark's time; CLM2 is rejected now
     assert step() == {"CLM1": 1, "CLM3": 3}
     claims += [_claim("CLM3", 5, "unknown")]
@@ -172,7 +172,7 @@ def test_an_incomplete_star_is_neither_emptied_nor_extended(spark):
     refresh.full_refresh(spark, feeds, ns)
     spark.sql(f"DROP TABLE `{ns}`.`dim_date`")
     with pytest.raises(ValueError):
-        refresh.incremental_load(spark, feeds, ns)
+        increments.incremental_load(spark, feeds, ns)
     assert spark.table(f"`{ns}`.`fact_claims`").count() == 1
     nameless = feeds.hospitals.withColumn("hospital_name", F.lit(None).cast("string"))
     with pytest.raises(catalog.RequiredColumnsError):
