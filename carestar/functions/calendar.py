@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carestar import schemas
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -50,6 +52,12 @@ def calendar_columns(col) -> list[Column]:
     ]
 
 
+def calendar_of_key(key, *names: str) -> list[Column]:
+    """The named columns of the date dimension for the day of a yyyymmdd key.  A report that only
+    needs these has no use for the dimension itself, which would be derived from the claims again."""
+    return [column for name, column in zip(schemas.DIM_DATE.names, calendar_columns(date_from_key(key))) if name in names]
+
+
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions import money
 from carestar.functions.bands import PAYERS, canonical_payer
-from carestar.functions.calendar import date_from_key
+from carestar.functions.calendar import calendar_of_key, date_from_key
 from carestar.operators.keys import number_rows, splittable
 from carestar.operators.ranks import exact_percentiles
 from carestar.plans.star import (STAR_SQL, Star, load_star, mean_rounded_sql, pct_rounded_sql,
@@ -22,10 +22,9 @@ from carestar.plans.star import (STAR_SQL, Star, load_star, mean_rounded_sql, pc
 
 def _fact_with(star: Star, hospital: tuple = (), patient: tuple = (), diagnosis: tuple = (),
                admit_date: tuple = (), discharge_date: tuple = ()) -> DataFrame:
-    """The fact joined to the dimension columns asked for.  The diagnosis list and
-    the date dimension have a bounded size (fixed list; calendar days) and are
-    broadcast; hospitals and patients grow with the data, so Spark chooses the
-    join from their measured size."""
+    """The fact joined to the dimension columns asked for.  The diagnosis list has a
+    fixed size and is broadcast; hospitals and patients grow with the data, so Spark
+    chooses the join from their measured size.  Calendar columns follow from the date keys."""
     f = star.fact_claims
     if hospital:
         f = f.join(star.dim_hospitals.select("hospital_key", *hospital), "hospital_key")
@@ -34,11 +33,9 @@ def _fact_with(star: Star, hospital: tuple = (), patient: tuple = (), diagnosis:
     if diagnosis:
         f = f.join(F.broadcast(star.dim_diagnoses.select("diagnosis_key", *diagnosis)), "diagnosis_key")
     if admit_date:
-        d = star.dim_date.select(F.col("date_key").alias("admit_date_key"), *admit_date)
-        f = f.join(F.broadcast(d), "admit_date_key")
+        f = f.select("*", *calendar_of_key("admit_date_key", *admit_date))
     if discharge_date:
-        d = star.dim_date.select(F.col("date_key").alias("discharge_date_key"), *discharge_date)
-        f = f.join(F.broadcast(d), "discharge_date_key")
+        f = f.select("*", *calendar_of_key("discharge_date_key", *discharge_date))
     return f
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import money
+from carestar.functions.calendar import calendar_of_key
 from carestar.plans.star import (STAR_SQL, Star, build_analysis_star, load_star, mean_money_sql,
                                  mean_rounded_sql, pct_rounded_sql, total_money_sql)
 from carestar.sources.raw import RawTables
@@ -88,9 +89,8 @@ def payer_mix(star: Star) -> DataFrame:
 def monthly_admit_trend(star: Star) -> DataFrame:
     """Volume and mean payment per calendar month of admission; months with no
     admission are absent."""
-    dates = star.dim_date.select(F.col("date_key").alias("admit_date_key"), "year", "month", "month_name")
     keys = ["year", "month", "month_name"]
-    return (star.fact_claims.join(F.broadcast(dates), "admit_date_key").groupBy(*keys)
+    return (star.fact_claims.select("*", *calendar_of_key("admit_date_key", *keys)).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("total_claims"),
                  money.mean_money("avg_payment").alias("avg_payment"))
             .orderBy("year", "month"))

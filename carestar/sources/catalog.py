@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from carestar import schemas
 
+#: Former copies of a table that stay for readers still at work, of those that this process wrote.
+KEPT_COPIES = 2
+_written: dict[str, list[str]] = {}
 REQUIRED_PROPERTY = "carestar.required"
 DROP_ORDER = ["fact_claims", "dim_date", "dim_diagnoses", "dim_patients", "dim_hospitals"]
 
@@ -117,6 +120,11 @@ def overwrite_table(df: DataFrame, table: str, schema: T.StructType, check: bool
         check_required(spark.read.schema(schemas.as_nullable(schema)).parquet(target), schema, table)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {table}")
+    copies = _written.setdefault(f"{parent}/{base}", [])
+    copies.append(target)
+    while len(copies) > KEPT_COPIES + 1:
+        old = spark._jvm.org.apache.hadoop.fs.Path(copies.pop(0))
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
     return int(seen.get["rows"])
 
 

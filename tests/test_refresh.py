@@ -67,6 +67,22 @@ def test_overwrite_with_bad_types_keeps_previous_rows(spark):
     assert [tuple(r) for r in spark.table(target).collect()] == [(1, "J18", "Pneumonia", "Respiratory", 4.5)]
 
 
+def test_old_copies_of_a_table_are_removed(spark):
+    ns = _ns(spark, "copies")
+    refresh.star_ddl(spark, ns)
+    target = f"`{ns}`.`dim_diagnoses`"
+    folders = []
+    for code in "ABCDE":
+        row = spark.createDataFrame([(1, code, "Name", "Group", 1.0)], schemas.DIM_DIAGNOSES)
+        catalog.overwrite_table(row, target, schemas.DIM_DIAGNOSES)
+        folders.append(catalog.table_location(spark, target))
+    assert spark.table(target).first().diagnosis_code == "E"
+    assert [spark.read.parquet(f).first().diagnosis_code for f in folders[-catalog.KEPT_COPIES - 1:]] == ["C", "D", "E"]
+    for gone in folders[:-catalog.KEPT_COPIES - 1]:
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            spark.read.parquet(gone)
+
+
 def test_ddl_drops_a_loaded_star(spark):
     ns = _ns(spark, "ddl")
     refresh.full_refresh(spark, raw_tables(spark), ns)
