@@ -202,6 +202,30 @@ def test_main_text_keeps_what_stands_beside_the_largest_section():
         assert web_text.main_text(html) == "\n\n".join(["Title", *most, last])
 
 
+# Made-up sentences for pages whose markup is careless or broken.
+SAYS = ["The first paragraph says a good deal about things that matter.", "The second one has as much to say about other things."]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p>{0}</p><![foo[ x ]]><p>{1}</p>", SAYS),
+    ("<p>{0}</p><![ x ]><p>{1}</p><![", [*SAYS, "<!["]),
+    ("<div><p class='ad'>Buy now<p>{0}<p>{1}</div>", SAYS),
+    ("<ul><li class=ad>Buy now<li>{0}<li>{1}</ul>", SAYS),
+    ("<html><title>Tab</title><body><p>{0}<p>{1}", SAYS),
+    ("<article><p>{0}</p></article><article><p>{1}</p></article><div>Imprint</div>", SAYS),
+    ("<header>Site</header><article><header><h1>Title</h1></header><p>{0}</p><p>{1}</p></article>", ["Title", *SAYS]),
+    ("<main><div class='entry-header'><h1>Title</h1></div><p>{0}</p><p>{1}</p></main>", ["Title", *SAYS]),
+    ("<table><tr><td class=menu>Home<td>{0}<tr><td>{1}</table>", SAYS),
+])
+def test_main_text_of_careless_pages(html, text):
+    assert web_text.main_text(html.format(*SAYS)) == "\n\n".join(text)
+
+
+def test_main_text_in_linear_time():
+    for part in ("<div>word ", "<div><p>word ", "<li><b>word "):
+        assert web_text.main_text(part * 50_000 + "</i>" * 50_000).count("word") == 50_000
+
+
 def test_url_rules(spark):
     urls = ["https://a.example.org/es/1?q", "http://example.org/en/15", "http://EXAMPLE.org/en/2", "x://shop.com/de/", "x://com/fr/1#t",
             "http://notexample.net/de/", None, "no url", "http://org"] + [f"http://bad-{k % 2}.example.net/p/{k}" for k in range(40)]
