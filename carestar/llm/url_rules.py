@@ -21,8 +21,6 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 #: A combination of tokens must occur on this share of the labelled pages and on so many of them,
 #: and mean a bad page so often.  Rules have up to LONGEST tokens.
 SUPPORT, LEAST_PAGES, CONFIDENCE, LONGEST = 0.001, 5, 0.8, 3
-#: A labelled page also counts as bad if its host has one of these words.
-SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 BAD = "=bad"
 
 _AFTER = r"^.*?://"
@@ -122,12 +120,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES) -> Dat
     """page_id, host, path, rule, verdict (allow or block) for every row of ``pages`` (page_id, url).
 
     ``labels`` (doc_id, quality, toxic) marks some pages by their page_id; a page counts as bad
-    if its quality is 0, it is toxic, or its host has a spam word.  A url without :// , or none, has an empty host and path,
-    fits no rule and is allowed.  Equal urls are judged alike.  Without labels nothing is mined.
+    if its quality is 0 or it is toxic.  Nothing else is known of a url: where labels don't go with
+    hosts or words, no rule is found.  A url without :// , or none, has an empty host and path, fits no rule and is allowed.  Equal urls are judged alike.  Without labels nothing is mined.
     """
     tokens = stored(pages.select("page_id", "url", url_tokens(F.col("url")).alias("tokens")), "url-tokens")
     bad = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
-    bad = bad | F.arrays_overlap(host_words(F.col("url")), F.array(*map(F.lit, SPAM_WORDS)))
     marked = (tokens.join(labels.withColumnRenamed("doc_id", "page_id"), "page_id")
               .where(F.col("quality").isNotNull() | F.col("toxic").isNotNull()).select("page_id", "tokens", bad.alias("bad")))
     blocked = blocked_tokens(tokens, *mine_rules(marked)).withColumn("mined", F.lit("block"))
