@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.random import uniform
@@ -45,3 +45,25 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     key only, so the sample is the same at any partitioning and a key is never
     taken twice."""
     return df.where(uniform(seed, "sample", key) < fraction)
+
+
+def distinct_sketches(df: DataFrame, group: list[str], col: str) -> DataFrame:
+    """A small summary of the different values per group (``sketch``), from which the number of different
+    values of any union of groups follows: exact up to 16,384, then with a standard error of 0.8 %."""
+    return df.groupBy(*group).agg(F.theta_sketch_agg(col, F.lit(14)).alias("sketch"))
+
+
+def distinct_in_periods(sketches: DataFrame, group: str, period: str, name: str) -> DataFrame:
+    """``group``, first_<period>, last_<period> and the estimated number of different values, for every range
+    between the first and the last month of all ``sketches`` (group, period: first day of a month, sketch).
+
+    Each range extends the one before it by a month, so a summary is merged once for each first month."""
+    ends = sketches.agg(F.min(period).alias("low"), F.max(period).alias("high"))
+    months = sketches.select(group).distinct().join(F.broadcast(ends)).select(
+        group, F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("last"), "low")
+    ranges = months.select(group, F.explode(F.sequence("low", "last", F.expr("INTERVAL 1 MONTH"))).alias("first"), "last")
+    found = ranges.join(sketches.withColumnRenamed(period, "last"), [group, "last"], "left")
+    so_far = Window.partitionBy(group, "first").orderBy("last").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.theta_union_agg("sketch", F.lit(14)).over(so_far)
+    return found.select(group, F.col("first").alias(f"first_{period}"), F.col("last").alias(f"last_{period}"),
+                        F.coalesce(F.theta_sketch_estimate(merged), F.lit(0)).cast("long").alias(name))

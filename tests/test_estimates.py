@@ -7,10 +7,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from carestar.operators.sketches import distinct_in_periods, distinct_sketches
 from carestar.operators.versions import current_claims
 from carestar.plans import analytics, estimates
 from carestar.plans.star import load_star
 from carestar.sources.raw import read_raw
+from tests import oracle
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,16 @@ def test_sample_is_repeatable_and_sized(spark, sf01):
     for payer, n in sizes.items():
         k = taken.get(payer, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_distinct_patients_in_every_period(spark, sf001):
+    exact = {r[:3]: r[3] for r in oracle.duck_rows(sf001, estimates.DISTINCT_PATIENTS_IN_PERIODS_SQL)}
+    found = {r[:3]: r[3] for r in oracle.spark_rows(estimates.distinct_patients_any_period_job(spark, sf001))}
+    assert found.keys() == exact.keys() and any(n == 0 for n in exact.values())
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_sketches_of_many_values_merge_within_their_error(spark):
+    rows = spark.range(300_000).selectExpr("'x' AS g", "add_months(DATE '2024-01-01', CAST(id % 3 AS INT)) AS month", "CAST(id % 100000 AS STRING) AS v")
+    found = distinct_in_periods(distinct_sketches(rows, ["g", "month"], "v"), "g", "month", "n").collect()
+    assert len(found) == 6 and all(abs(r.n - 100_000) < 4000 for r in found)
