@@ -75,11 +75,14 @@ def test_sample_is_repeatable_and_sized(spark, sf01):
 def test_distinct_patients_in_every_period(spark, sf001):
     exact = {r[:3]: r[3] for r in oracle.duck_rows(sf001, estimates.DISTINCT_PATIENTS_IN_PERIODS_SQL)}
     found = {r[:3]: r[3] for r in oracle.spark_rows(estimates.distinct_patients_any_period_job(spark, sf001))}
-    assert found.keys() == exact.keys() and any(n == 0 for n in exact.values())
+    assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
 
 
 def test_sketches_of_many_values_merge_within_their_error(spark):
     rows = spark.range(300_000).selectExpr("'x' AS g", "add_months(DATE '2024-01-01', CAST(id % 3 AS INT)) AS month", "CAST(id % 100000 AS STRING) AS v")
-    found = distinct_in_periods(distinct_sketches(rows, ["g", "month"], "v"), "g", "month", "n").collect()
-    assert len(found) == 6 and all(abs(r.n - 100_000) < 4000 for r in found)
+    late = spark.sql("SELECT 'y' AS g, DATE '2024-03-01' AS month, 'one' AS v")  # nothing in the first two months
+    found = distinct_in_periods(distinct_sketches(rows.unionByName(late), ["g", "month"], "v"), "g", "month", "n").collect()
+    assert len(found) == 12 and all(abs(r.n - 100_000) < 4000 for r in found if r.g == "x")
+    assert sorted((r.first_month.month, r.last_month.month, r.n) for r in found if r.g == "y") == [
+        (1, 1, 0), (1, 2, 0), (1, 3, 1), (2, 2, 0), (2, 3, 1), (3, 3, 1)]
