@@ -46,7 +46,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 BORDER = regex.compile(r"\S(?=\s)")
 BLOCK = 1 << 20
 #: Pieces up to so many characters are remembered, and so many of them.
-SHORT, REMEMBERED = 64, 1 << 19
+SHORT, REMEMBERED = 64, 1 << 18
 ID = np.dtype("uint32")
 
 
@@ -66,7 +66,7 @@ def pieces(text: str) -> list[str]:
 
 
 class Vocabulary(dict):
-    """Encodes and decodes by the tokenizer file at ``path``.  As a dictionary it holds the
+    """Encodes by the tokenizer file at ``path``.  As a dictionary it holds the
     ids of pieces met before, as the bytes of 32-bit numbers."""
 
     def __init__(self, path: str) -> None:
@@ -101,12 +101,6 @@ class Vocabulary(dict):
             self.shorter[number] = ids[token[:size]] if size else None
         self.pairs, self.whole = {}, {}
 
-        texts = {number: token.encode("latin-1") for token, number in ids.items()}
-        texts |= {number: token.encode() for token, number in self.added.items()}
-        ordered = [texts.get(number, b"") for number in range(max(texts) + 1)]
-        self.buffer = np.frombuffer(b"".join(ordered), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, ordered)])
-
     def _apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether the merges before rank ``until`` leave the border between two tokens.  They don't if two
         parts that touch it could merge before either becomes part of something larger.  Of equal
@@ -189,6 +183,20 @@ class Vocabulary(dict):
                 at = special.end()
         return np.frombuffer(b"".join(found), ID)
 
+
+class TokenTexts:
+    """Decodes by the tokenizer file at ``path``: the bytes of all tokens in one buffer, with the offset of each."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        codes = str.maketrans(byte_characters())
+        texts = {number: token.translate(codes).encode("latin-1") for token, number in spec["model"]["vocab"].items()}
+        texts |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        ordered = [texts.get(number, b"") for number in range(max(texts) + 1)]
+        self.buffer = np.frombuffer(b"".join(ordered), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, ordered)])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that form no character become U+FFFD."""
         starts = self.offsets[ids]
@@ -203,6 +211,11 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@cache
+def token_texts(path: str) -> TokenTexts:
+    return TokenTexts(path)
+
+
 def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -229,7 +242,7 @@ def token_text(ids: Column | str, path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([vocabulary(path).decode(numbers) for numbers in id_arrays(lists)], pa.string())
+            yield pa.array([token_texts(path).decode(numbers) for numbers in id_arrays(lists)], pa.string())
 
     return decode(ids)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from carestar.llm.byte_pairs import BLOCK, ID, Vocabulary, default_path, token_ids, token_text, vocabulary
+from carestar.llm.byte_pairs import BLOCK, ID, Vocabulary, default_path, token_ids, token_text, token_texts, vocabulary
 
 ODD = ["", " ", "\n\n  x", "it's we'll 'S", "a" * 5000, "ab" * 700 + " ", " " * 301 + "x", "=" * 1003, "naïve Ärger 漢字 🎉́",
        "<|endoftext|>", "x<|endoftext|> y<|endoftext", "՘a꟎1\U00010940", "\x00\x1c\x85​﻿", "1234567 ½ ²"]
@@ -26,14 +26,14 @@ def test_tokens_equal_the_library(library):
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         ids = vocabulary(default_path()).encode(text)
         assert ids.tolist() == expected.ids, repr(text)
-        assert vocabulary(default_path()).decode(ids) == text
+        assert token_texts(default_path()).decode(ids) == text
 
 
 def test_decoding_any_tokens_equals_the_library(library):
     draw = random.Random(6)
     for _ in range(2000):
         ids = draw.choices(range(50257), k=5)
-        assert vocabulary(default_path()).decode(np.array(ids, ID)) == library.decode(ids, skip_special_tokens=False)
+        assert token_texts(default_path()).decode(np.array(ids, ID)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_long_texts_are_split_where_pieces_end(library):
