@@ -46,7 +46,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 BORDER = regex.compile(r"\S(?=\s)")
 BLOCK = 1 << 20
 #: Pieces up to so many characters are remembered, and so many of them.
-SHORT, REMEMBERED = 64, 1 << 18
+SHORT, REMEMBERED = 64, 1 << 17
 ID = np.dtype("uint32")
 
 
@@ -226,11 +226,10 @@ def token_ids(text: Column | str, path: str | None = None) -> Column:
     path = path or default_path()
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [vocabulary(path).encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, ID)]).view(np.int32)))
+    def encode(texts: pa.Array) -> pa.Array:
+        found = [vocabulary(path).encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, ID)]).view(np.int32)))
 
     return encode(text)
 
@@ -240,9 +239,8 @@ def token_text(ids: Column | str, path: str | None = None) -> Column:
     path = path or default_path()
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([token_texts(path).decode(numbers) for numbers in id_arrays(lists)], pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array((token_texts(path).decode(numbers) for numbers in id_arrays(lists)), pa.string())
 
     return decode(ids)
 
@@ -256,9 +254,8 @@ def id_arrays(lists: pa.ListArray) -> Iterator[np.ndarray]:
 def id_digest(ids: Column | str) -> Column:
     """SHA-256 (lowercase hex) of token ids as little-endian unsigned 32-bit integers."""
     @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([hashlib.sha256(numbers.astype("<u4").tobytes()).hexdigest() for numbers in id_arrays(lists)], pa.string())
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array((hashlib.sha256(numbers.astype("<u4").tobytes()).hexdigest() for numbers in id_arrays(lists)), pa.string())
 
     return digest(ids)
 
