@@ -226,10 +226,12 @@ def token_ids(text: Column | str, path: str | None = None) -> Column:
     path = path or default_path()
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = [vocabulary(path).encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, ID)]).view(np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark evaluates functions over iterators by themselves, so what uses the ids doesn't encode again.
+        for texts in batches:
+            found = [vocabulary(path).encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, found)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, ID)]).view(np.int32)))
 
     return encode(text)
 
