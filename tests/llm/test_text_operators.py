@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -259,21 +260,58 @@ def test_losses_tell_the_target_apart(spark):
     assert rows[90].loss_difference is None and rows[91].target_loss is None
 
 
-def test_losses_are_probabilities(spark, tmp_path):
-    count = np.random.default_rng(0).integers(0, 3, (2, 30, 30))
-    rows = [(a, b, int(count[0, a, b]), int(count[:, a, b].sum())) for a in range(30) for b in range(30)]
-    spark.createDataFrame(rows, "before long, word long, target long, background long").write.parquet(f"{tmp_path}/pairs")
-    found = language_model.pair_losses(spark.read.parquet(f"{tmp_path}/pairs")).groupBy("before").agg(
-        *(F.sum(F.pow(F.lit(2.0), -F.col(c))) for c in ("target_loss", "background_loss"))).collect()
-    assert len(found) == 30 and np.allclose([r[1:] for r in found], 1, atol=1e-5)
+def plain_losses(texts, chosen):
+    """target_loss and background_loss of each text, from counts of all the others taken one by one."""
+    losses = []
+    for k, text in enumerate(texts):
+        kinds = len({w for t in texts for w in t.split()})
+        found = []
+        size = [sum(len(t.split()) for t, c in zip(texts, counted) if c) for counted in (chosen, [True] * len(texts))]
+        for counted, scale in ((chosen, 1), ([True] * len(texts), size[0] / size[1])):
+            others = [t.split() for j, t in enumerate(texts) if counted[j] and j != k]
+            alone = Counter(w for t in others for w in t)
+            pairs = Counter(p for t in others for p in zip(t, t[1:]))
+            total, before = 0.0, None
+            for word in text.split():
+                chance = (scale * alone[word] + 0.1) / (scale * alone.total() + 0.1 * kinds)
+                if before is not None:
+                    chance = (scale * pairs[before, word] + 5 * chance) / (scale * alone[before] + 5)
+                total, before = total - np.log2(chance), word
+            found.append(total / len(text.split()))
+        losses.append(found)
+    return losses
+
+
+@pytest.mark.parametrize("letters", [60, 100_000])
+def test_losses_equal_a_plain_count(spark, monkeypatch, letters):
+    monkeypatch.setattr(language_model, "BLOCK_LETTERS", letters)
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(["a", "b", "c", "d", "e\u00e9"], draw.integers(1, 30))) for _ in range(30)]
+    texts += [texts[0], texts[0], "once"]
+    docs = table(spark, list(enumerate(texts))).withColumn("in_target", F.col("doc_id") % 3 == 0).withColumn("block", F.lit("x"))
+    rows = sorted(language_model.score_documents(docs, prior=5).collect())
+    assert [r.text for r in rows] == texts and {r.block for r in rows} == {"x"}
+    assert np.allclose([[r.target_loss, r.background_loss] for r in rows], plain_losses(texts, [k % 3 == 0 for k in range(len(texts))]))
+
+
+def test_counted_documents_are_not_favoured(spark):
+    # All texts are of one kind; half of them are the target.
+    docs = table(spark, [(k, " ".join(words(60, k))) for k in range(200)]).withColumn("in_target", F.col("doc_id") % 2 == 0)
+    means = {r.in_target: r.mean for r in language_model.score_documents(docs).groupBy("in_target")
+             .agg(F.avg("loss_difference").alias("mean")).collect()}
+    assert abs(means[True] - means[False]) < 0.05
+
+
+def test_no_documents_have_no_losses(spark):
+    assert language_model.score_documents(table(spark, []).withColumn("in_target", F.lit(None).cast("boolean"))).count() == 0
 
 
 def test_losses_tell_the_order_of_words(spark, monkeypatch):
     # All words begin and end alike, so both orders have the same runs of three letters.
-    monkeypatch.setattr(language_model, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(language_model, "BLOCK_LETTERS", 500)
     ring = ["tat", "tet", "tit", "tot", "tut", "tyt"] * 6
     texts = [(k, " ".join((ring if k % 2 else ring[::-1])[k % 6:k % 6 + 25])) for k in range(40)]
     docs = table(spark, texts).withColumn("in_target", F.col("doc_id").isin(1, 3, 5))
-    rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    rows = {r.doc_id: r for r in language_model.score_documents(docs, prior=2).collect()}
     assert len(rows) == 40
     assert max(rows[k].loss_difference for k in range(1, 40, 2)) < min(rows[k].loss_difference for k in range(0, 40, 2)) - 1
