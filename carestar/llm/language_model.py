@@ -27,7 +27,7 @@ from carestar.llm.text import mix, word_hashes
 from carestar.session import stored
 
 #: Characters of text in a block, on average.
-BLOCK_LETTERS = 8_000_000
+BLOCK_LETTERS = 4_000_000
 #: The estimate from the word before weighs as much as that of the word alone once the word before was seen so often.
 PRIOR = 300
 #: Added to the count of every word of the vocabulary.
