@@ -54,34 +54,40 @@ def best_fit(lengths: list[int], sources: list, copies: list, capacity: int) ->
     return placed
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, copies: str | None = None) -> DataFrame:
-    """One row per piece: sequence_id, doc_id, source, start, length, text.
+def pack(docs: DataFrame, capacity: int = CAPACITY, copies: str | None = None, texts: bool = True) -> DataFrame:
+    """One row per piece: sequence_id, doc_id, source, start, length and, with ``texts``, text.
 
     ``docs`` has doc_id, text and source; lengths count characters.  ``copies`` names a column
     that is equal for copies of one text; by default those are texts with the same words.
     Joined in order of ``start``, a document's pieces are its text.  A null or empty text has
-    no piece.  Repeated rows are packed as often as they occur.  Rows are dealt out by a hash
+    no piece.  Repeated rows are packed as often as they occur.  Pieces are dealt out by a hash
     into groups of about GROUP_ROWS, and each is packed on its own, so a frequent source is
-    spread evenly and no task grows with the table.
+    spread evenly and no task grows with the table.  Without ``texts`` only lengths are moved.
     """
     group = F.xxhash64(F.lower(F.trim(F.regexp_replace("text", r"\s+", " ")))) if copies is None else F.col(copies)
-    pieces = (docs.where(F.length("text") > 0)
-              .select("doc_id", "text", "source", group.cast("string").alias("copies"),
-                      F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(capacity))).alias("start"))
-              .select("doc_id", "source", "copies", "start", F.expr(f"substring(text, start + 1, {capacity})").alias("text"))
-              .withColumn("length", F.length("text")))
-    groups = max(1, round(docs.count() / GROUP_ROWS))
-    number = F.pmod(F.xxhash64("doc_id", "start", "copies"), F.lit(groups))
+    docs = docs.where(F.length("text") > 0)
+    known = docs.select("doc_id", "source", group.cast("string").alias("copies"), F.xxhash64("text").alias("hash"),
+                        F.length("text").alias("letters"), *(["text"] if texts else []))
+    if texts:
+        # One pass over the text, where a substring for each piece would start from its beginning every time.
+        pieces = (known.select("*", F.posexplode(F.expr(f"regexp_extract_all(text, '(?s).{{1,{capacity}}}', 0)")).alias("piece", "cut"))
+                  .withColumn("text", F.col("cut")).withColumn("start", F.col("piece") * capacity))
+    else:
+        pieces = known.select("*", F.explode(F.sequence(F.lit(0), F.col("letters") - 1, F.lit(capacity))).alias("start"))
+    columns = ["sequence_id", "doc_id", "source", "start", "length", *(["text"] if texts else [])]
+    count = docs.agg(F.sum(F.ceil(F.length("text") / capacity))).first()[0] or 0
+    number = F.pmod(F.xxhash64("doc_id", "start", "copies"), F.lit(max(1, round(count / GROUP_ROWS))))
 
     def packed(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values(["length", "doc_id", "start", "text"], ascending=[False, True, True, True])
-        known = [[None if pd.isna(v) else v for v in piece[c]] for c in ("source", "copies")]
-        numbers = best_fit(piece["length"].tolist(), *known, capacity)
-        return piece.assign(sequence_id=[(key[0] << 32) + n for n in numbers])[
-            ["sequence_id", "doc_id", "source", "start", "length", "text"]]
+        piece = piece.sort_values(["length", "doc_id", "start", "hash"], ascending=[False, True, True, True])
+        conflicts = [[None if pd.isna(v) else v for v in piece[c]] for c in ("source", "copies")]
+        numbers = best_fit(piece["length"].tolist(), *conflicts, capacity)
+        return piece.assign(sequence_id=[(key[0] << 32) + n for n in numbers])[columns]
 
-    return pieces.withColumn("part", number).groupBy("part").applyInPandas(
-        packed, "sequence_id long, doc_id long, source string, start int, length int, text string")
+    return (pieces.select("doc_id", "source", "copies", "hash", "start", F.least(F.lit(capacity), F.col("letters") - F.col("start"))
+                          .alias("length"), *columns[5:], number.alias("part"))
+            .groupBy("part").applyInPandas(packed, "sequence_id long, doc_id long, source string, start int, length int"
+                                                   + ", text string" * texts))
 
 
 def with_copies(docs: DataFrame) -> DataFrame:
@@ -97,4 +103,4 @@ def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of the documents in ``folder`` is packed, near-duplicates apart from each
     other: sequence_id, doc_id, source, start, length."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return pack(with_copies(docs), copies="copies").drop("text")
+    return pack(with_copies(docs), copies="copies", texts=False)

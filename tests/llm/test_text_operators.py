@@ -157,6 +157,31 @@ def test_best_fit_takes_the_tightest_sequence_without_conflict():
     assert packing.best_fit([6, 7, 3], ["a", "b", "b"], [None] * 3, 10) == [1, 0, 1]
 
 
+def test_best_fit_equals_trying_every_sequence():
+    draw = random.Random(4)
+    lengths = sorted((draw.randint(1, 60) for _ in range(300)), reverse=True)
+    sources, copies = ([draw.choice([None, *range(40)]) for _ in lengths] for _ in range(2))
+    placed, held = packing.best_fit(lengths, sources, copies, 100), []
+    for k, number in enumerate(placed):
+        fits = [100 - sum(lengths[j] for j in h) - lengths[k] for h in held
+                if sum(lengths[j] for j in h) + lengths[k] <= 100
+                and not any(v[k] is not None and v[k] == v[j] for j in h for v in (sources, copies))]
+        if number == len(held):
+            assert not fits
+            held.append([k])
+        else:
+            assert 100 - sum(lengths[j] for j in held[number]) - lengths[k] == min(fits)
+            held[number].append(k)
+
+
+def test_packing_without_texts_places_pieces_alike(spark):
+    docs = table(spark, [(1, "a\n\U0001F600\r\u2028b" * 70_000), (2, "short"), (2, "other"), (None, "x" * 16), (3, "")])
+    with_texts, lengths = packing.pack(docs, capacity=64), packing.pack(docs, capacity=64, texts=False)
+    assert sorted(map(str, with_texts.drop("text").collect())) == sorted(map(str, lengths.collect()))
+    rows = sorted(with_texts.where("doc_id = 1").collect(), key=lambda r: r.start)
+    assert "".join(r.text for r in rows) == "a\n\U0001F600\r\u2028b" * 70_000 and all(r.length == len(r.text) for r in rows)
+
+
 def labelled(spark, bad: str):
     good = [" ".join(words(40, k)) for k in range(300)]
     texts = [(k, t if k % 3 else f"{t} {bad} {t[:40]}") for k, t in enumerate(good)] + [(900, None), (901, "")]
