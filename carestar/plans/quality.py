@@ -16,6 +16,7 @@ from carestar import schemas
 from carestar.operators.keys import splittable
 from carestar.functions.bands import benchmark_band, canonical_payer
 from carestar.functions.calendar import utc_date
+from carestar.operators.dependencies import column_dependencies
 from carestar.operators.quality import column_profile, duplicate_keys, null_counts
 from carestar.operators.versions import current_claims
 from carestar.plans import star as star_model
@@ -64,6 +65,14 @@ def required_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return required_column_nulls(unchecked_star(RawTables.load(spark, folder)))
 
 
+def column_dependencies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the raw feeds that determine another one in at least 99 % of the rows, as candidates
+    for quality rules.  Of the claims, each one's latest version counts."""
+    raw = RawTables.load(spark, folder)
+    return column_dependencies({"hospitals": raw.hospitals, "patients": raw.patients, "diagnoses": raw.diagnoses,
+                                "claims": current_claims(raw.claims)})
+
+
 def orphan_claims(claims: DataFrame, hospitals: DataFrame, patients: DataFrame,
                   diagnoses: DataFrame) -> DataFrame:
     """One row per (claims row, broken reference); null references are not orphans."""
