@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
+#: A value may hold line breaks, so one task reads a whole file; files are kept small for that.
+ROWS_PER_FILE = 500_000
 
 _COMMON = {
     "header": "true",
@@ -27,9 +29,9 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as header CSV files into ``path``, replacing what is there."""
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    df.write.mode("overwrite").options(**_COMMON).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -194,3 +194,11 @@ def test_an_incomplete_star_is_neither_emptied_nor_extended(spark):
     with pytest.raises(catalog.RequiredColumnsError):
         refresh.full_refresh(spark, RawTables(nameless, feeds.patients, feeds.diagnoses, feeds.claims), ns)
     assert spark.table(f"`{ns}`.`fact_claims`").count() == 1
+
+
+def test_csv_files_stay_small(spark):
+    path = fresh_folder(spark, "csv-small")
+    write_csv(spark.range(25).coalesce(1), path, rows_per_file=10)
+    back = read_csv(spark, path, spark.range(1).schema)
+    assert sorted(r.id for r in back.collect()) == list(range(25))
+    assert len(back.inputFiles()) == 3
