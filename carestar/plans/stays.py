@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import money
@@ -52,13 +52,23 @@ def hospital_daily_census(star: Star) -> DataFrame:
     """Patients in each provider's beds per day, from the admit date up to the day before
     discharge.  A patient with overlapping claims counts once.
 
-    Every fact row of a patient or provider has the same key, so days are counted by key
-    and the roster is joined to the counts, not to the claims.
+    Nights aren't listed.  A patient's stays at a provider are cut where they overlap an earlier
+    one, so each only adds one patient on its first day and takes one away after its last.  The
+    running sum of these changes is the number of inpatients until the next change.  Stays of one
+    patient that start on one day count as the longest, so a group is no larger than the calendar.
     """
-    first, last = date_from_key("admit_date_key"), F.date_sub(date_from_key("discharge_date_key"), 1)
-    nights = star.fact_claims.where("discharge_date_key > admit_date_key").select(
-        "hospital_key", "patient_key", F.explode(F.sequence(first, last)).alias("day"))
-    census = nights.distinct().groupBy("hospital_key", "day").agg(F.count(F.lit(1)).alias("inpatients"))
+    first, end = date_from_key("admit_date_key"), date_from_key("discharge_date_key")
+    stays = (star.fact_claims.where("discharge_date_key > admit_date_key")
+             .groupBy("hospital_key", "patient_key", first.alias("first")).agg(F.max(end).alias("end")))
+    before = Window.partitionBy("hospital_key", "patient_key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    cut = stays.withColumn("first", F.greatest("first", F.max("end").over(before))).where("first < end")
+    changes = (cut.select("hospital_key", F.explode(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
+                                                            F.struct(F.col("end").alias("day"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy("hospital_key", "c.day").agg(F.sum("c.change").alias("change")))
+    days = Window.partitionBy("hospital_key").orderBy("day")
+    census = (changes.select("hospital_key", F.sum("change").over(days).alias("inpatients"), "day", F.lead("day").over(days).alias("next"))
+              .where("inpatients > 0")
+              .select("hospital_key", "inpatients", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day")))
     return census.join(star.dim_hospitals, "hospital_key").select(
         "provider_id", "day", "inpatients", "bed_count",
         money.pct_rounded(F.col("inpatients"), F.col("bed_count")).alias("occupancy_pct"))
