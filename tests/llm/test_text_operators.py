@@ -340,3 +340,12 @@ def test_losses_tell_the_order_of_words(spark, monkeypatch):
     rows = {r.doc_id: r for r in language_model.score_documents(docs, prior=2).collect()}
     assert len(rows) == 40
     assert max(rows[k].loss_difference for k in range(1, 40, 2)) < min(rows[k].loss_difference for k in range(0, 40, 2)) - 1
+
+
+def test_sets_of_a_pair_are_intersected_once(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [1, 2, 6, 7])], "id long, set array<long>")
+    found = near_duplicates._confirmed(pairs, sets, 60)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_intersect") == 1
