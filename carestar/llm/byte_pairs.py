@@ -170,9 +170,11 @@ class Vocabulary(dict):
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's token ids."""
-        found, at = [], 0
-        for special in [*self.specials.finditer(text or ""), None]:
-            end = special.start() if special else len(text or "")
+        found, at, text = [], 0, text or ""
+        # Few texts hold a special token, and looking for each by itself is much faster than the pattern.
+        specials = self.specials.finditer(text) if any(token in text for token in self.added) else ()
+        for special in [*specials, None]:
+            end = special.start() if special else len(text)
             while at < end:
                 border = BORDER.search(text, at + BLOCK, end) if end - at > BLOCK else None
                 stop = border.end() if border else end

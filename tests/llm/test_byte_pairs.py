@@ -51,3 +51,10 @@ def test_columns_of_ids_and_texts(spark, library):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         Vocabulary(default_path().replace("byte_bpe_50k", "word_bpe_49k"))
+
+
+def test_the_pattern_for_special_tokens_is_only_used_where_one_stands(library, monkeypatch):
+    found = Vocabulary(default_path())
+    expected = found.encode("no <|such|> token").tolist()
+    monkeypatch.setattr(found, "specials", None)
+    assert found.encode("no <|such|> token").tolist() == expected == library.encode("no <|such|> token").ids
