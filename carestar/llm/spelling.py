@@ -25,7 +25,7 @@ from carestar.session import stored
 LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 END = "$"
 #: Distinct words that a task adds up before it passes them on.
-HELD = 1 << 19
+HELD = 1 << 16
 #: Shorter or rarer words are left out; a form is so many times as frequent as the word it explains.
 LEAST_LETTERS, LEAST_COUNT, TIMES = 5, 3, 2
 
@@ -34,8 +34,7 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
     """word, n: how often each word occurs in all texts of ``docs`` (text).  A null has no words."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            found = {word.decode(): n for word, n in held.items()}
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()).cast(pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
         held = Counter()
         for batch in batches:
