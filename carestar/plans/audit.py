@@ -42,18 +42,30 @@ def check_star(star: Star) -> None:
         raise AuditError("; ".join(faults))
 
 
+def claim_fates(claims: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """stage, n (rows) and cents of all rows of the feed that were repeated, superseded or rejected.
+
+    Feed and quarantine are dealt by claim once, and all that follows stays within a claim."""
+    feed = claims.select("claim_id", "received_at", money.cents("avg_payment").alias("cents"), F.lit(1).alias("n"),
+                         F.lit(None).cast("string").alias("reason"))
+    rejected = quarantine.where("claim_id IS NOT NULL AND received_at IS NOT NULL").select(
+        "claim_id", "received_at", F.lit(None).cast("long").alias("cents"), F.lit(0).alias("n"), "reason")
+    versions = (feed.unionByName(rejected).repartition("claim_id").groupBy("claim_id", "received_at")
+                .agg(F.sum("n").alias("n"), F.coalesce(F.max("cents"), F.lit(0)).cast("decimal(38,0)").alias("cents"),
+                     F.max("reason").alias("reason")).where("n > 0"))
+    versions = versions.withColumn("old", F.col("received_at") < F.max("received_at").over(Window.partitionBy("claim_id")))
+    one, more = F.lit(1).cast("long"), F.col("n") - 1
+    fates = [(F.lit("repeated"), more, (F.col("cents") * more).cast("decimal(38,0)")),
+             (F.when(F.col("old"), "superseded"), one, F.col("cents")), (F.col("reason"), one, F.col("cents"))]
+    return versions.select(F.inline(F.array(*(F.struct(stage.alias("stage"), n.alias("n"), cents.alias("cents"))
+                                              for stage, n, cents in fates)))).where("stage IS NOT NULL AND n > 0")
+
+
 def account_for_claims(claims: DataFrame, star: Star) -> DataFrame:
     """stage, rows, total_payment: all rows of the feed (``received``), and what became of them."""
     cents = F.coalesce(money.cents("avg_payment"), F.lit(0)).cast("decimal(38,0)")
-    versions = claims.groupBy("claim_id", "received_at").agg(F.count(F.lit(1)).alias("n"), F.max(cents).alias("cents"))
-    latest = F.max("received_at").over(Window.partitionBy("claim_id"))
-    versions = versions.withColumn("old", F.col("received_at") < latest)
-    rejected = star.quarantine.join(versions, ["claim_id", "received_at"])
     parts = [claims.select(F.lit("received").alias("stage"), F.lit(1).alias("n"), cents.alias("cents")),
-             versions.select(F.lit("repeated"), F.col("n") - 1, F.col("cents") * (F.col("n") - 1)),
-             versions.where("old").select(F.lit("superseded"), F.lit(1), "cents"),
-             rejected.select("reason", F.lit(1), "cents"),
-             star.fact_claims.select(F.lit("loaded"), F.lit(1), cents)]
+             claim_fates(claims, star.quarantine), star.fact_claims.select(F.lit("loaded"), F.lit(1), cents)]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.union(part)

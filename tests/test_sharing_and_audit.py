@@ -44,6 +44,16 @@ def test_audit_finds_lost_and_dangling_rows(spark):
         audit.account_for_claims(raw.claims, star)
 
 
+def test_claims_are_dealt_once_to_find_what_became_of_them(spark):
+    # Claims made up for the test: a twice-sent version, an old one, and a rejected claim.
+    claims = spark.sql("""SELECT * FROM VALUES ('a', 1, 5.25D), ('a', 2, 7D), ('a', 2, 7D), ('b', 1, 3D), ('c', 4, NULL), ('d', NULL, 2D)
+                          AS t(claim_id, day, avg_payment)""").withColumn("received_at", F.timestamp_seconds(F.col("day") * 86400))
+    rejected = claims.where("claim_id IN ('b', 'd')").select("claim_id", F.lit("unknown_patient").alias("reason"), "received_at")
+    found = audit.claim_fates(claims, rejected)
+    assert sorted(tuple(r) for r in found.collect()) == [("repeated", 1, 700), ("superseded", 1, 525), ("unknown_patient", 1, 300)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_star_from_generated_files(spark):
     folder, name = fresh_folder(spark, "feeds"), _namespace(spark)
     rows = refresh.load_generated_star(spark, raw_tables(spark), folder, name, hospitals=20, patients=50, claims=300)
