@@ -44,14 +44,13 @@ def fact_claims_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_current_claims(spark: SparkSession, star, namespace: str) -> DataFrame:
     """Write the loadable current claims and the rejected ones (with their
-    reason) to two tables in ``namespace``; returns the stored rejections."""
+    reason) to two tables in ``namespace``, in one pass over the claims; returns
+    the stored rejections."""
     catalog.create_namespace(spark, namespace)
     for name, schema in (("claims_loadable", schemas.CLAIMS), ("claims_quarantine", schemas.QUARANTINE)):
         catalog.create_table(spark, f"`{namespace}`.`{name}`", schema)
-    catalog.overwrite_table(star.loadable.select(*schemas.CLAIM_FIELDS), f"`{namespace}`.`claims_loadable`",
-                            schemas.CLAIMS, check=False)
-    catalog.overwrite_table(star.quarantine, f"`{namespace}`.`claims_quarantine`", schemas.QUARANTINE,
-                            check=False)
+    catalog.overwrite_parts(star.resolved.withColumn("rejected", F.col("reason").isNotNull().cast("int")), "rejected", {
+        0: (f"`{namespace}`.`claims_loadable`", schemas.CLAIMS), 1: (f"`{namespace}`.`claims_quarantine`", schemas.QUARANTINE)})
     return spark.table(f"`{namespace}`.`claims_quarantine`")
 
 

@@ -9,6 +9,7 @@ it was) and then points the table at that folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -120,12 +121,37 @@ def overwrite_table(df: DataFrame, table: str, schema: T.StructType, check: bool
         check_required(spark.read.schema(schemas.as_nullable(schema)).parquet(target), schema, table)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {table}")
-    copies = _written.setdefault(f"{parent}/{base}", [])
+    _remove_old_copies(spark, f"{parent}/{base}", target)
+    return int(seen.get["rows"])
+
+
+def _remove_old_copies(spark: SparkSession, name: str, target: str) -> None:
+    """Note ``target`` as the newest copy of ``name``, and remove the oldest beyond those kept."""
+    copies = _written.setdefault(name, [])
     copies.append(target)
     while len(copies) > KEPT_COPIES + 1:
         old = spark._jvm.org.apache.hadoop.fs.Path(copies.pop(0))
         old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
-    return int(seen.get["rows"])
+
+
+def overwrite_parts(df: DataFrame, column: str, tables: dict[int, tuple[str, T.StructType]]) -> None:
+    """Replace the rows of several tables by those of ``df``, which is worked out once for all of them.
+
+    A row goes to the table that its integer ``column`` names.  Rows are written once, into a new folder
+    with a part for each table, and then each table is switched to its part.  What a table doesn't hold is
+    left out of its part.
+    """
+    spark = df.sparkSession
+    kinds = {f.name: f.dataType for _, schema in tables.values() for f in schema.fields}
+    holders = {name: [number for number, (_, schema) in tables.items() if name in schema.names] for name in kinds}
+    rows = df.select(column, *(F.when(F.col(column).isin(holders[name]), F.col(name).cast(kind)).alias(name) for name, kind in kinds.items()))
+    base = re.sub("__parts[0-9a-f]{12}/.*", "", table_location(spark, next(iter(tables.values()))[0]))
+    target = f"{base}__parts{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(column).parquet(target)
+    for number, (table, _) in tables.items():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}/{column}={number}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    _remove_old_copies(spark, f"{base}__parts", target)
 
 
 def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, column: str, folder: str) -> None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import increments, refresh
+from carestar.plans import increments, model, refresh
+from carestar.plans.star import build_analysis_star
 from carestar.session import fresh_folder
 from carestar.sources import catalog
 from carestar.sources.csv import read_csv, write_csv
@@ -202,3 +203,16 @@ def test_csv_files_stay_small(spark):
     back = read_csv(spark, path, spark.range(1).schema)
     assert sorted(r.id for r in back.collect()) == list(range(25))
     assert len(back.inputFiles()) == 3
+
+
+def test_claims_are_split_in_one_pass(spark):
+    ns, raw = _ns(spark, "split"), raw_tables(spark)
+    known = raw.claims.where("provider_id = 100001 AND diagnosis_code IS NOT NULL")
+    for claims in (raw.claims, known, raw.claims, raw.claims, raw.claims):
+        star = build_analysis_star(RawTables(raw.hospitals, raw.patients, raw.diagnoses, claims))
+        model.split_current_claims(spark, star, ns)
+        assert _table_rows(spark, ns, "claims_loadable") == sorted(tuple(r) for r in star.loadable.select(*schemas.CLAIM_FIELDS).collect())
+        assert _table_rows(spark, ns, "claims_quarantine") == sorted(tuple(r) for r in star.quarantine.collect())
+    assert not star.quarantine.isEmpty()
+    folders = {catalog.table_location(spark, f"`{ns}`.`{name}`").rsplit("/", 1)[0] for name in ("claims_loadable", "claims_quarantine")}
+    assert len(folders) == 1
