@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carestar.operators.keys import lookup_key, number_rows
+from carestar.operators.versions import number_latest
 from carestar.sources.raw import read_raw
 
 
@@ -40,3 +41,14 @@ def test_number_rows_handles_empty_input(spark):
     empty = spark.createDataFrame([], "a string")
     assert number_rows(empty, ["a"], "k").count() == 0
     assert number_rows(empty, ["a"], "k").columns == ["k", "a"]
+
+
+def test_latest_versions_are_numbered_without_gaps(spark):
+    # 500 keys with one to three versions; the latest version of every seventh key is not to be numbered.
+    rows = [(f"K{k:04d}", version, k % 7 != 0 if version == k % 3 else k % 2 == 0) for k in range(500) for version in range(k % 3 + 1)]
+    df = spark.createDataFrame(rows, "name string, version int, good boolean").repartition(5)
+    found = number_latest(df, "name", [F.col("version").desc()], "key", "good")
+    good = [k for k in range(500) if k % 7]
+    want = {f"K{k:04d}": (good.index(k) + 1 if k % 7 else None, k % 3) for k in range(500)}
+    assert found.count() == 500
+    assert {r["name"]: (r["key"], r["version"]) for r in found.collect()} == want
